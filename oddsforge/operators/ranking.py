@@ -29,3 +29,20 @@ def nan_as_null(col: Column | str) -> Column:
 def is_finite(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+
+
+def sequence_number(df: DataFrame, order: Sequence[str], out: str = "seq") -> DataFrame:
+    """Add a 1-based position of each row in ascending ``order`` over the whole DataFrame.
+
+    Computed without a single-partition window: rows are range-partitioned on
+    ``order``, numbered within their range, and each range is offset by the
+    sizes of the ranges before it (one small row per range).
+    """
+    pid = "__pid"
+    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id())
+    local = ranged.withColumn(out, F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
+    sizes = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(pid, (F.sum("__n").over(Window.orderBy(pid)) - F.col("__n")).alias("__off"))
+    return (local.join(F.broadcast(offsets), pid)
+            .withColumn(out, (F.col(out) + F.col("__off")).cast("bigint"))
+            .drop(pid, "__off"))
