@@ -1,10 +1,11 @@
 """Gold tables on plain Parquet: views, replaced tables and a date-partitioned fact.
 
 There is no transactional table format here, so the fact's merge is done the
-way one does it on Parquet: stage the merged rows of the touched capture-date
-partitions, then overwrite just those partitions (dynamic partition
-overwrite).  Untouched partitions are never rewritten.  One writer at a time;
-a failed commit is repaired by re-running the load without its time cut-off.
+way one does it on Parquet: new rows go into partitions of their own load,
+and the few older partitions holding replaced rows are staged and overwritten
+(dynamic partition overwrite).  Untouched partitions are never rewritten.
+One writer at a time; a failed load is repaired by running it again with the
+same load id.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from oddsforge.functions import times
 from oddsforge.plans import gold
 
 PARTITION = "capture_date"
+LOAD = "load_id"
 
 
 class MergeConflict(RuntimeError):
@@ -63,58 +65,106 @@ class Warehouse:
         return reader.parquet(self.path(name))
 
     # -- the fact ---------------------------------------------------------
+    #
+    # The fact is partitioned by UTC capture date and by load: every load (a
+    # full build, an incremental merge, a stream micro-batch) writes its new
+    # rows into partitions of its own ``load_id``.  Re-running a load rewrites
+    # exactly its own partitions, which makes loads idempotent; rows a load
+    # replaces are removed by rewriting the few older partitions holding them.
 
     def read_fact(self, name: str = "fct_odds_snapshots") -> DataFrame:
-        """The fact's nine columns (the partition column is dropped)."""
-        return self.spark.read.parquet(self.path(name)).select(*schemas.FACT_COLUMNS)
+        """The fact's nine columns (partition columns dropped)."""
+        return self._fact_partitions(name).select(*schemas.FACT_COLUMNS)
 
     def _fact_partitions(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
     def replace_fact(self, rows: DataFrame, name: str = "fct_odds_snapshots") -> DataFrame:
-        """Rebuild the fact in full, partitioned by UTC capture date."""
-        out = rows.select(*schemas.FACT_COLUMNS).withColumn(PARTITION, times.utc_date("snapshot_time"))
+        """Rebuild the fact in full as load 0, partitioned by UTC capture date."""
+        out = (rows.select(*schemas.FACT_COLUMNS)
+               .withColumn(PARTITION, times.utc_date("snapshot_time"))
+               .withColumn(LOAD, F.lit(0).cast("bigint")))
         (out.repartitionByRange(PARTITION, "snapshot_id")
-            .write.mode("overwrite").partitionBy(PARTITION).parquet(self.path(name)))
+            .write.mode("overwrite").partitionBy(PARTITION, LOAD).parquet(self.path(name)))
         return self.read_fact(name)
 
+    def next_load_id(self, name: str = "fct_odds_snapshots") -> int:
+        if not self.exists(name):
+            return 0
+        row = self._fact_partitions(name).agg(F.max(LOAD)).first()
+        return int(row[0] or 0) + 1
+
     def merge_fact(self, new_rows: DataFrame, name: str = "fct_odds_snapshots", *,
-                   refuse_conflicts: bool = True) -> dict:
-        """Merge ``new_rows`` into the fact on ``snapshot_id``, rewriting only touched partitions.
-
-        A target row whose key matches new rows is replaced by them; every new
-        row is inserted, repeats included.  Refuses (``MergeConflict``) when one
-        target row would match several different new rows, unless
-        ``refuse_conflicts`` is off (a backfill, where all source rows with a
-        key replace the target rows with that key).  Builds the fact in full
-        when it does not exist yet.  Returns counts of what was written.
+                   refuse_conflicts: bool = True, load_id: int | None = None,
+                   replace_loads_below: int | None = None) -> dict:
+        """Merge ``new_rows`` into the fact on ``snapshot_id``.
+
+        Every new row is inserted (repeats included) into partitions of load
+        ``load_id`` (the next free id by default); target rows of earlier loads
+        (below ``replace_loads_below`` when given) whose key matches a new row
+        are removed.  Only the touched partitions are written.  Refuses
+        (``MergeConflict``) when one target row would match several different
+        new rows, unless ``refuse_conflicts`` is off (a backfill, where all
+        source rows with a key replace the target rows with that key).  Builds
+        the fact in full when it does not exist yet.
         """
         new_rows = new_rows.select(*schemas.FACT_COLUMNS)
         if not self.exists(name):
             self.replace_fact(new_rows, name)
-            return {"inserted": self.read_fact(name).count(), "partitions": None}
+            return {"inserted": self.read_fact(name).count(), "load_id": 0}
+        if load_id is None:
+            load_id = self.next_load_id(name)
         target = self._fact_partitions(name)
+        if replace_loads_below is not None:
+            target = target.filter(F.col(LOAD) < replace_loads_below)
+        else:
+            target = target.filter(F.col(LOAD) != load_id)
         if refuse_conflicts and gold.merge_conflicts(target, new_rows).limit(1).count() > 0:
             raise MergeConflict(f"a {name} row matches several different new rows")
-        staged_new = self._stage(new_rows, name)
-        new = self.spark.read.parquet(staged_new).select(*schemas.FACT_COLUMNS)
+        new = self.spark.read.parquet(self._stage(new_rows, name)).select(*schemas.FACT_COLUMNS)
         inserted = new.count()
         if inserted == 0:
-            return {"inserted": 0, "partitions": 0}
-        new_keys = new.select("snapshot_id").distinct()
-        replaced_dates = target.join(new_keys, "snapshot_id", "left_semi").select(PARTITION)
-        new_dates = new.select(times.utc_date("snapshot_time").alias(PARTITION))
-        touched = [r[0] for r in new_dates.union(replaced_dates).distinct().collect()]
-        in_touched = F.col(PARTITION).isin([d for d in touched if d is not None])
-        if any(d is None for d in touched):
-            in_touched = in_touched | F.col(PARTITION).isNull()
-        rewritten = gold.merged(target.filter(in_touched).select(*schemas.FACT_COLUMNS), new)
-        staged = self._stage(rewritten.withColumn(PARTITION, times.utc_date("snapshot_time")), name)
-        (self.spark.read.parquet(staged)
+            return {"inserted": 0, "load_id": load_id}
+        (new.withColumn(PARTITION, times.utc_date("snapshot_time"))
+            .withColumn(LOAD, F.lit(load_id).cast("bigint"))
             .repartitionByRange(PARTITION, "snapshot_id")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION).parquet(self.path(name)))
-        return {"inserted": inserted, "partitions": len(touched)}
+            .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
+        new_keys = new.select("snapshot_id").distinct()
+        hit = target.join(new_keys, "snapshot_id", "left_semi").select(PARTITION, LOAD).distinct().collect()
+        if hit:
+            self._remove_keys(name, new_keys, [(r[0], r[1]) for r in hit])
+        return {"inserted": inserted, "load_id": load_id, "rewritten_partitions": len(hit)}
+
+    def _remove_keys(self, name: str, keys_df: DataFrame, partitions: list) -> None:
+        """Rewrite the given (date, load) partitions without rows whose key is in ``keys_df``."""
+        cond = None
+        for day, load in partitions:
+            day_match = F.col(PARTITION).isNull() if day is None else (F.col(PARTITION) == F.lit(day))
+            c = day_match & (F.col(LOAD) == F.lit(load))
+            cond = c if cond is None else (cond | c)
+        kept = self._fact_partitions(name).filter(cond).join(keys_df, "snapshot_id", "left_anti")
+        staged = self.spark.read.parquet(self._stage(kept.select(*schemas.FACT_COLUMNS, PARTITION, LOAD), name))
+        if staged.limit(1).count() == 0:
+            # Every row of those partitions goes: drop the partition folders.
+            for day, load in partitions:
+                self._delete_partition(name, day, load)
+            return
+        present = {(r[0], r[1]) for r in staged.select(PARTITION, LOAD).distinct().collect()}
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
+        for day, load in partitions:
+            if (day, load) not in present:
+                self._delete_partition(name, day, load)
+
+    def _delete_partition(self, name: str, day, load) -> None:
+        """Remove one partition folder of the fact, which this warehouse wrote itself."""
+        jvm = self.spark.sparkContext._jvm
+        day_text = "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
+        jpath = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{PARTITION}={day_text}/{LOAD}={load}")
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(jpath):
+            fs.delete(jpath, True)
 
     def _stage(self, df: DataFrame, name: str) -> str:
         """Write ``df`` to a fresh staging folder beside the table and return its path.

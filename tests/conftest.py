@@ -8,6 +8,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+# Timestamps are compared as UTC wall-clock values on both sides.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
