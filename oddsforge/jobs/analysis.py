@@ -170,3 +170,35 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_games(_odds(spark, tables_dir))
+
+
+# -- models ----------------------------------------------------------------
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oddsforge.plans import models
+    return models.team_strength_ratings(_odds(spark, tables_dir))
+
+
+def team_matchup_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oddsforge.plans import models
+    return models.team_matchup_components(_odds(spark, tables_dir))
+
+
+def team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oddsforge.plans import models
+    return models.team_history(_odds(spark, tables_dir))
+
+
+def bookmaker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oddsforge.plans import models
+    return models.bookmaker_clusters(_odds(spark, tables_dir))
+
+
+def price_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oddsforge.plans import models
+    return models.price_anomaly_scores(_odds(spark, tables_dir))
+
+
+def closing_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oddsforge.plans import models
+    return models.closing_price_forecast(_odds(spark, tables_dir))
