@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oddsforge import schemas
 from oddsforge.functions import times
 from oddsforge.operators.history import attach_as_of, change_versions
+from oddsforge.operators.sizing import fits
 
 
 def value_per_capture(odds: DataFrame, key: str, value: str) -> DataFrame:
@@ -50,12 +51,15 @@ def lines_with_sport_title_as_of(odds: DataFrame) -> DataFrame:
     return out.select(*schemas.SILVER_COLUMNS, "snapshot_ts", "title_as_of")
 
 
-def fact_with_bookmaker(fact: DataFrame, dim_bookmakers: DataFrame) -> DataFrame:
+def fact_with_bookmaker(fact: DataFrame, dim_bookmakers: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Fact rows with the bookmaker's current title; NULL for a NULL or unknown key.
 
-    The dimension has one row per bookmaker and is broadcast.
+    The dimension has one row per bookmaker; it is broadcast when its size
+    check passes, otherwise joined with a shuffle.
     """
-    dim = F.broadcast(dim_bookmakers.filter(F.col("bookmaker_key").isNotNull())
-                      .select(F.col("bookmaker_key").alias("__k"), "bookmaker_title"))
+    dim = (dim_bookmakers.filter(F.col("bookmaker_key").isNotNull())
+           .select(F.col("bookmaker_key").alias("__k"), "bookmaker_title"))
+    if fits(dim, broadcast_rows):
+        dim = F.broadcast(dim)
     return (fact.join(dim, fact["bookmaker_key"] == dim["__k"], "left")
             .select(*[fact[c] for c in schemas.FACT_COLUMNS], "bookmaker_title"))

@@ -84,7 +84,9 @@ class Warehouse:
         out = (rows.select(*schemas.FACT_COLUMNS)
                .withColumn(PARTITION, times.utc_date("snapshot_time"))
                .withColumn(LOAD, F.lit(0).cast("bigint")))
-        (out.repartitionByRange(PARTITION, "snapshot_id")
+        # No shuffle: each task sorts its rows by date and writes one file per date it holds;
+        # source rows arrive roughly in capture order, so a task holds few dates.
+        (out.sortWithinPartitions(PARTITION)
             .write.mode("overwrite").partitionBy(PARTITION, LOAD).parquet(self.path(name)))
         return self.read_fact(name)
 
@@ -127,7 +129,7 @@ class Warehouse:
             return {"inserted": 0, "load_id": load_id}
         (new.withColumn(PARTITION, times.utc_date("snapshot_time"))
             .withColumn(LOAD, F.lit(load_id).cast("bigint"))
-            .repartitionByRange(PARTITION, "snapshot_id")
+            .sortWithinPartitions(PARTITION)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
         new_keys = new.select("snapshot_id").distinct()

@@ -95,3 +95,28 @@ def test_flatten_matches_plain_python(spark, folder):
     expected_bad = {r.bronze_key for r in files.collect()
                     if brute.is_layout(r.bronze_key) and not brute.parse(r.payload)[0]}
     assert quarantined == expected_bad
+
+
+def test_landing_writes_each_key_once(spark, tmp_path):
+    import json as _json
+
+    from oddsforge.jobs.bronze import land_captures
+
+    prepare(spark)
+    caps = tables.captures(spark, data_dir_of("odd"))
+    root = str(tmp_path / "bronze")
+    report = land_captures(spark, caps, root).collect()
+    written = [r for r in report if r.written]
+    assert len({r.bronze_key for r in written}) == len(written)
+    by_id = {r.capture_id: r.payload for r in caps.collect()}
+    for r in written:
+        with open(f"{root}/{r.bronze_key}", encoding="utf-8") as f:
+            assert _json.loads(f.read()) == _json.loads(by_id[r.capture_id])
+    again = land_captures(spark, caps, root).collect()
+    assert not any(r.written for r in again)
+
+
+def data_dir_of(name):
+    from .conftest import data_dir
+
+    return data_dir(name)

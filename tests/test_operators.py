@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oddsforge.operators.history import change_versions
 from oddsforge.operators.ordered import day_bucket, last_before, previous_row
-from oddsforge.operators.ranking import sequence_number
+from oddsforge.operators.ranking import rank_within, sequence_number
 
 from .compare import as_counter, diff
 
@@ -77,3 +77,16 @@ def test_sequence_number_is_global_rank(spark):
     got = sorted((r.key, r.seq) for r in sequence_number(df, ["key"]).collect())
     want = sorted(zip(sorted(r.key for r in df.collect()), range(1, 5001)))
     assert got == want
+
+
+def test_rank_within_equals_row_number(spark):
+    rnd = random.Random(3)
+    # One key holds most rows, as a hot key would.
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.randrange(10_000), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t int, i int")
+    got = rank_within(df, ["k"], ["t", "i"], "r", "n").select("k", "t", "i", "r", "n")
+    w = Window.partitionBy("k").orderBy("t", "i")
+    want = df.select("k", "t", "i", F.row_number().over(w).alias("r"),
+                     F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n"))
+    g, e = as_counter(got.collect()), as_counter(want.collect())
+    assert g == e, diff(g, e)
