@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Capture id layout, e.g. 20250115T120000Z.
 CAPTURE_ID_PATTERN = r"^[0-9]{8}T[0-9]{6}Z$"
 CAPTURE_ID_FORMAT = "yyyyMMdd'T'HHmmssX"
+CAPTURE_ID_TEXT_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 
 # Scheduled start layout, e.g. 2025-01-15T19:30:00Z.
 COMMENCE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"

@@ -22,11 +22,14 @@ BUILD_REPORT = StructType([
 
 
 def load_fact_increment(warehouse: Warehouse, staging: DataFrame) -> dict:
-    """Merge staged lines newer than the fact's mark into the fact (full build when absent)."""
-    rows = gold.fct_rows(staging)
+    """Merge staged lines newer than the fact's mark into the fact (full build when absent).
+
+    The mark is fetched first and applied as a literal, so the cut-off reaches
+    the source scan.
+    """
     if warehouse.exists(FACT):
-        rows = gold.rows_after_mark(rows, warehouse.read_fact(FACT))
-    return warehouse.merge_fact(rows, FACT)
+        staging = gold.newer_than(staging, gold.mark_text(warehouse.read_fact(FACT)))
+    return warehouse.merge_fact(gold.fct_rows(staging), FACT)
 
 
 def gold_build(spark: SparkSession, warehouse: Warehouse, source: DataFrame) -> DataFrame:

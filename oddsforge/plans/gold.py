@@ -92,13 +92,25 @@ def high_water_mark(fact: DataFrame) -> DataFrame:
     )
 
 
-def rows_after_mark(rows: DataFrame, fact: DataFrame) -> DataFrame:
-    """Fact rows strictly newer than the fact's mark; NULL times never qualify.
+def mark_text(fact: DataFrame) -> str:
+    """The fact's high-water mark as capture-id text (``yyyyMMdd'T'HHmmss'Z'``, UTC).
 
-    The mark is a one-row aggregate joined by broadcast, so the filter stays lazy.
+    One scalar, fetched once, so the cut-off can be used as a literal.
     """
-    mark = F.broadcast(high_water_mark(fact).select(F.col("mark").alias("__mark")))
-    return rows.crossJoin(mark).filter(F.col("snapshot_time") > F.col("__mark")).drop("__mark")
+    return high_water_mark(fact).select(
+        F.date_format("mark", times.CAPTURE_ID_TEXT_FORMAT).alias("m")).first()["m"]
+
+
+def newer_than(odds: DataFrame, mark: str) -> DataFrame:
+    """Source lines whose capture id parses to a time after ``mark`` (capture-id text).
+
+    Valid capture ids are fixed-width digits, so their text order is their
+    time order: the raw-text comparison is exact for them and, unlike the
+    parsed one, is pushed down to the Parquet scan to skip row groups and
+    files.  The parsed comparison then drops invalid ids.
+    """
+    cut = F.to_timestamp(F.lit(mark), times.CAPTURE_ID_FORMAT)
+    return odds.filter((F.col("snapshot_time") > F.lit(mark)) & (times.capture_ts("snapshot_time") > cut))
 
 
 def late_rows_dropped(odds: DataFrame, fact: DataFrame) -> DataFrame:

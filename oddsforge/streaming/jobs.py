@@ -222,15 +222,12 @@ def start_fact_append(spark: SparkSession, rows: DataFrame, warehouse: Warehouse
     meta_path = f"{checkpoint}/_fact_append.json"
     meta = _read_meta(spark, meta_path)
     if meta is None:
-        fact = warehouse.read_fact()
-        mark = gold.high_water_mark(fact).first()["mark"]
-        meta = {"mark": mark.strftime("%Y-%m-%d %H:%M:%S"), "first_load": warehouse.next_load_id()}
+        meta = {"mark": gold.mark_text(warehouse.read_fact()), "first_load": warehouse.next_load_id()}
         _write_meta(spark, meta_path, meta)
-    mark_col = F.to_timestamp(F.lit(meta["mark"]))
     first_load = int(meta["first_load"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = gold.fct_rows(batch).filter(F.col("snapshot_time") > mark_col)
+        new = gold.fct_rows(gold.newer_than(batch, meta["mark"]))
         warehouse.merge_fact(new, load_id=first_load + batch_id, replace_loads_below=first_load)
 
     return _start(rows, checkpoint, handle)

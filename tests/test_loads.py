@@ -80,3 +80,16 @@ def test_refresh_rerun_changes_nothing(spark):
     second = {r.stage: r.rows for r in bronze_jobs.refresh(spark, root, *args).collect()}
     assert second["land"] == 0 and second["refine"] == 0 and second["silver"] == 0
     assert second["fact"] == first["fact"]
+
+
+def test_silver_fail_mode_stops_before_writing(spark):
+    import pytest
+
+    from oddsforge.sources.silver import InvalidBody
+
+    prepare(spark)
+    folder = data_dir("odd")
+    store = SilverStore(spark, tempfile.mkdtemp(prefix="run-"))
+    with pytest.raises(InvalidBody):
+        store.refine(tables.bronze_files(spark, folder), tables.processed_files(spark, folder), on_invalid="fail")
+    assert store.manifest().count() == 0
