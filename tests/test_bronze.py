@@ -120,3 +120,39 @@ def data_dir_of(name):
     from .conftest import data_dir
 
     return data_dir(name)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_profile_and_empty_files_match_plain_python(spark, folder):
+    import json as _json
+
+    from oddsforge.jobs import bronze as jobs
+
+    prepare(spark)
+    path = data_dir_of(folder)
+    files = tables.bronze_files(spark, path).collect()
+    want_profile, want_empty = {}, {}
+    for r in files:
+        if not brute.is_layout(r.bronze_key):
+            continue
+        ok, doc = brute.parse(r.payload)
+        n_rows = len(brute.flatten(doc, "")) if ok else 0
+        if ok:
+            games = len(doc) if isinstance(doc, list) else (1 if isinstance(doc, dict) else 0)
+            first = doc[0] if isinstance(doc, list) and doc else (doc if isinstance(doc, dict) else None)
+            want_profile[r.bronze_key] = (games, first, n_rows)
+        if n_rows == 0:
+            if not ok:
+                reason = "invalid_json"
+            elif doc == []:
+                reason = "empty_array"
+            elif not (isinstance(doc, dict) or (isinstance(doc, list) and any(isinstance(e, dict) for e in doc))):
+                reason = "no_games"
+            else:
+                reason = "no_outcomes"
+            want_empty[r.bronze_key] = (brute.snapshot_of(r.bronze_key), reason)
+    got_profile = {r.bronze_key: (r.games, None if r.first_game is None else _json.loads(r.first_game), r.outcome_rows)
+                   for r in jobs.snapshot_profile(spark, path).collect()}
+    assert got_profile == want_profile
+    got_empty = {r.bronze_key: (r.snapshot_time, r.reason) for r in jobs.empty_snapshot_files(spark, path).collect()}
+    assert got_empty == want_empty

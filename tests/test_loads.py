@@ -87,9 +87,15 @@ def test_silver_fail_mode_stops_before_writing(spark):
 
     from oddsforge.sources.silver import InvalidBody
 
+    from oddsforge import schemas
+
     prepare(spark)
     folder = data_dir("odd")
     store = SilverStore(spark, tempfile.mkdtemp(prefix="run-"))
+    # A made-up truncated body among the real files.
+    broken = spark.createDataFrame(
+        [("bronze/odds/basketball_pro/2025-03-31/20250331T000000Z.json", None, 2, "[{")], schemas.BRONZE_FILES)
+    files = tables.bronze_files(spark, folder).unionByName(broken)
     with pytest.raises(InvalidBody):
-        store.refine(tables.bronze_files(spark, folder), tables.processed_files(spark, folder), on_invalid="fail")
+        store.refine(files, tables.processed_files(spark, folder), on_invalid="fail")
     assert store.manifest().count() == 0
