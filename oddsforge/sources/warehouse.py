@@ -147,26 +147,20 @@ class Warehouse:
             cond = c if cond is None else (cond | c)
         kept = self._fact_partitions(name).filter(cond).join(keys_df, "snapshot_id", "left_anti")
         staged = self.spark.read.parquet(self._stage(kept.select(*schemas.FACT_COLUMNS, PARTITION, LOAD), name))
-        if staged.limit(1).count() == 0:
-            # Every row of those partitions goes: drop the partition folders.
-            for day, load in partitions:
-                self._delete_partition(name, day, load)
-            return
         present = {(r[0], r[1]) for r in staged.select(PARTITION, LOAD).distinct().collect()}
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
+        if present:
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
         for day, load in partitions:
             if (day, load) not in present:
-                self._delete_partition(name, day, load)
+                # Every row of this partition was replaced.
+                self._empty_partition(name, day, load)
 
-    def _delete_partition(self, name: str, day, load) -> None:
-        """Remove one partition folder of the fact, which this warehouse wrote itself."""
-        jvm = self.spark.sparkContext._jvm
+    def _empty_partition(self, name: str, day, load) -> None:
+        """Overwrite one (date, load) partition of the fact with no rows."""
         day_text = "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
-        jpath = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{PARTITION}={day_text}/{LOAD}={load}")
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(jpath):
-            fs.delete(jpath, True)
+        (self.spark.createDataFrame([], schemas.FACT).write.mode("overwrite")
+            .parquet(f"{self.path(name)}/{PARTITION}={day_text}/{LOAD}={load}"))
 
     def _stage(self, df: DataFrame, name: str) -> str:
         """Write ``df`` to a fresh staging folder beside the table and return its path.

@@ -99,3 +99,20 @@ def test_silver_fail_mode_stops_before_writing(spark):
     with pytest.raises(InvalidBody):
         store.refine(files, tables.processed_files(spark, folder), on_invalid="fail")
     assert store.manifest().count() == 0
+
+
+def test_merge_empties_a_fully_replaced_partition(spark):
+    prepare(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-"))
+    # Made-up fact rows: one partition whose only row is replaced by a row of another day.
+    rows = [("k1", "g", "h", "a", "b", "t", 2.0, "2025-01-02 10:00:00", "c"),
+            ("k2", "g", "h", "a", "b", "t", 3.0, "2025-01-03 10:00:00", "c")]
+    schema = "snapshot_id string, game_id string, home_team string, away_team string, bookmaker_key string, " \
+             "team string, odds double, snapshot_time string, commence_time string"
+    df = spark.createDataFrame(rows, schema).withColumn("snapshot_time", F.to_timestamp("snapshot_time"))
+    wh.replace_fact(df)
+    new = spark.createDataFrame([("k1", "g", "h", "a", "b", "t", 9.0, "2025-01-05 10:00:00", "c")], schema) \
+        .withColumn("snapshot_time", F.to_timestamp("snapshot_time"))
+    wh.merge_fact(new)
+    got = sorted((r.snapshot_id, r.odds) for r in wh.read_fact().collect())
+    assert got == [("k1", 9.0), ("k2", 3.0)]
