@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsforge.operators.ordered import SECONDS_PER_DAY, day_bucket, last_before, next_row, previous_row
-from oddsforge.operators.sizing import fits
+from oddsforge.operators.sizing import stored_and_sized
 
 
 def change_versions(
@@ -65,7 +65,8 @@ def value_at(
     for k in keys:
         pts = pts.filter(F.col(k).isNotNull())
     pts = pts.distinct()
-    if fits(versions, broadcast_rows):
+    versions, small = stored_and_sized(versions, broadcast_rows)
+    if small:
         v = versions.select(*[F.col(k).alias(f"__v_{k}") for k in keys],
                             F.col(value).alias(out), "valid_from", "valid_to")
         cond = [pts[k] == v[f"__v_{k}"] for k in keys]
@@ -102,8 +103,9 @@ def attach_as_of(
     """
     keys = list(keys)
     lookup = value_at(rows, versions, keys, ts, value, out, broadcast_rows=broadcast_rows)
+    lookup, small = stored_and_sized(lookup, broadcast_rows)
     renamed = lookup.select(*[F.col(c).alias(f"__l_{c}") for c in [*keys, ts]], out)
-    if fits(lookup, broadcast_rows):
+    if small:
         renamed = F.broadcast(renamed)
     cond = [rows[c] == renamed[f"__l_{c}"] for c in [*keys, ts]]
     joined = rows.join(renamed, cond, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oddsforge import schemas
 from oddsforge.functions import times
 from oddsforge.operators.history import attach_as_of, change_versions
-from oddsforge.operators.sizing import fits
+from oddsforge.operators.sizing import stored_and_sized
 
 
 def value_per_capture(odds: DataFrame, key: str, value: str) -> DataFrame:
@@ -59,7 +59,8 @@ def fact_with_bookmaker(fact: DataFrame, dim_bookmakers: DataFrame, broadcast_ro
     """
     dim = (dim_bookmakers.filter(F.col("bookmaker_key").isNotNull())
            .select(F.col("bookmaker_key").alias("__k"), "bookmaker_title"))
-    if fits(dim, broadcast_rows):
+    dim, small = stored_and_sized(dim, broadcast_rows)
+    if small:
         dim = F.broadcast(dim)
     return (fact.join(dim, fact["bookmaker_key"] == dim["__k"], "left")
             .select(*[fact[c] for c in schemas.FACT_COLUMNS], "bookmaker_title"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from oddsforge import schemas
 from oddsforge.functions import times
 from oddsforge.operators.ranking import is_finite
-from oddsforge.operators.sizing import fits
+from oddsforge.operators.sizing import stored_and_sized
 
 # The model assertions: (model, column, test), in report order.
 GOLD_ASSERTIONS = (
@@ -129,9 +129,10 @@ def fact_referential_check(fact: DataFrame, bookmaker_keys: DataFrame,
                            broadcast_rows: int = 1_000_000) -> DataFrame:
     """Fact rows whose bookmaker is unknown or whose capture date is outside the calendar."""
     known = bookmaker_keys.select(F.col("bookmaker_key").alias("__k")).filter(F.col("__k").isNotNull()).distinct()
-    if fits(known, broadcast_rows):
+    known, small = stored_and_sized(known.withColumn("__known", F.lit(True)), broadcast_rows)
+    if small:
         known = F.broadcast(known)
-    flagged = fact.join(known.withColumn("__known", F.lit(True)), fact["bookmaker_key"] == known["__k"], "left")
+    flagged = fact.join(known, fact["bookmaker_key"] == known["__k"], "left")
     day = times.utc_date("snapshot_time")
     outside = (F.col("snapshot_time").isNull()
                | (day < F.to_date(F.lit(times.CALENDAR_START))) | (day > F.to_date(F.lit(times.CALENDAR_END))))
@@ -188,12 +189,13 @@ def team_name_variants(odds: DataFrame, broadcast_rows: int = 1_000_000) -> Data
               .filter(F.size("variants") >= 2))
     lookup = (groups.select("sport_key", "norm", F.explode("variants").alias("name"))
               .select(F.col("sport_key").alias("__ls"), F.col("name").alias("__ln"), F.col("norm").alias("__lnorm")))
-    if fits(lookup, broadcast_rows):
-        lookup = F.broadcast(lookup)
+    lookup, small = stored_and_sized(lookup, broadcast_rows)
     rows = odds.select("sport_key", *name_cols)
     for i, c in enumerate(name_cols):
         lk = lookup.select(F.col("__ls").alias(f"__s{i}"), F.col("__ln").alias(f"__n{i}"),
                            F.col("__lnorm").alias(f"__norm{i}"))
+        if small:
+            lk = F.broadcast(lk)
         rows = rows.join(lk, rows["sport_key"].eqNullSafe(lk[f"__s{i}"]) & (rows[c] == lk[f"__n{i}"]), "left")
     norms = F.array_distinct(F.filter(F.array(*[F.col(f"__norm{i}") for i in range(len(name_cols))]),
                                       lambda n: n.isNotNull()))
