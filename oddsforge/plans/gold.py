@@ -133,10 +133,13 @@ def merged(target: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.select(*schemas.FACT_COLUMNS).unionByName(new_rows.select(*schemas.FACT_COLUMNS))
 
 
-def merge_conflicts(target: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Keys where one target row would match several different new rows (a merge must refuse them)."""
-    target_keys = target.select("snapshot_id").filter(F.col("snapshot_id").isNotNull())
-    matched = new_rows.join(target_keys, "snapshot_id", "left_semi")
+def merge_conflicts(target_keys: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Keys where one target row would match several different new rows (a merge must refuse them).
+
+    ``target_keys`` holds the target's keys (at least those matching new rows).
+    """
+    keys_in_target = target_keys.select("snapshot_id").filter(F.col("snapshot_id").isNotNull())
+    matched = new_rows.join(keys_in_target, "snapshot_id", "left_semi")
     return (matched.groupBy("snapshot_id")
             .agg(F.count_distinct(F.struct(*[c for c in schemas.FACT_COLUMNS if c != "snapshot_id"])).alias("variants"))
             .filter(F.col("variants") > 1))

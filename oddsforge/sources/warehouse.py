@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from oddsforge import schemas
 from oddsforge.functions import times
+from oddsforge.operators.sizing import stored_and_sized
 from oddsforge.plans import gold
 
 PARTITION = "capture_date"
@@ -30,9 +31,10 @@ class MergeConflict(RuntimeError):
 class Warehouse:
     """A folder of gold tables, one sub-folder per table."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = 5_000_000) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.broadcast_rows = broadcast_rows
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -121,21 +123,30 @@ class Warehouse:
             target = target.filter(F.col(LOAD) < replace_loads_below)
         else:
             target = target.filter(F.col(LOAD) != load_id)
-        if refuse_conflicts and gold.merge_conflicts(target, new_rows).limit(1).count() > 0:
-            raise MergeConflict(f"a {name} row matches several different new rows")
         new = self.spark.read.parquet(self._stage(new_rows, name)).select(*schemas.FACT_COLUMNS)
         inserted = new.count()
         if inserted == 0:
             return {"inserted": 0, "load_id": load_id}
+
+        # The batch's keys are few next to the fact's: store them once and, when their size
+        # allows, broadcast them so the fact's key column is only streamed past them.
+        new_keys, small = stored_and_sized(new.select("snapshot_id").distinct(), self.broadcast_rows)
+        probe = F.broadcast(new_keys) if small else new_keys
+        matched = target.select("snapshot_id", PARTITION, LOAD).join(probe, "snapshot_id", "left_semi")
+        if refuse_conflicts:
+            matched_keys = matched.select("snapshot_id").distinct()
+            if gold.merge_conflicts(matched_keys, new).limit(1).count() > 0:
+                raise MergeConflict(f"a {name} row matches several different new rows")
+        hit = matched.select(PARTITION, LOAD).distinct().collect()
+        # New rows first, then the replaced rows go: a failure in between is repaired by
+        # running the same load again.
         (new.withColumn(PARTITION, times.utc_date("snapshot_time"))
             .withColumn(LOAD, F.lit(load_id).cast("bigint"))
             .sortWithinPartitions(PARTITION)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
-        new_keys = new.select("snapshot_id").distinct()
-        hit = target.join(new_keys, "snapshot_id", "left_semi").select(PARTITION, LOAD).distinct().collect()
         if hit:
-            self._remove_keys(name, new_keys, [(r[0], r[1]) for r in hit])
+            self._remove_keys(name, probe, [(r[0], r[1]) for r in hit])
         return {"inserted": inserted, "load_id": load_id, "rewritten_partitions": len(hit)}
 
     def _remove_keys(self, name: str, keys_df: DataFrame, partitions: list) -> None:
