@@ -46,13 +46,18 @@ def key_mapping(files: DataFrame) -> DataFrame:
     )
 
 
-def pending(files: DataFrame, done_silver_keys: DataFrame) -> DataFrame:
-    """Layout files whose silver key is not yet listed, numbered in processing (key) order."""
+def unlisted(files: DataFrame, done_silver_keys: DataFrame) -> DataFrame:
+    """Layout files whose silver key is not yet listed: ``bronze_key, silver_key, snapshot_time``."""
     todo = layout_files(files).select(
         "bronze_key", keys.silver_key("bronze_key").alias("silver_key"),
         keys.snapshot_id("bronze_key").alias("snapshot_time"))
     done = done_silver_keys.select("silver_key").filter(F.col("silver_key").isNotNull())
-    return sequence_number(todo.join(done, "silver_key", "left_anti"), ["bronze_key"], "seq") \
+    return todo.join(done, "silver_key", "left_anti").select("bronze_key", "silver_key", "snapshot_time")
+
+
+def pending(files: DataFrame, done_silver_keys: DataFrame) -> DataFrame:
+    """Layout files whose silver key is not yet listed, numbered in processing (key) order."""
+    return sequence_number(unlisted(files, done_silver_keys), ["bronze_key"], "seq") \
         .select("bronze_key", "silver_key", "snapshot_time", "seq")
 
 

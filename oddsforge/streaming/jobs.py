@@ -152,7 +152,7 @@ def start_line_movement(rows: DataFrame, root: str, checkpoint: str) -> Streamin
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = _valid_lines(batch).drop("snapshot_ts").withColumn("bucket", _bucket()).persist()
-        lines.write.mode("overwrite").parquet(f"{root}/lines/batch_id={batch_id}")
+        lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/lines/batch_id={batch_id}")
         touched = [r[0] for r in lines.select("bucket").distinct().collect()]
         affected = lines.select(*SERIES_COLS).distinct()
         lines.unpersist()
