@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsforge.plans import approx, gold, history, lines, market, quality, series
+from oddsforge.plans import approx, gold, history, lines, market, models, quality, series
 from oddsforge.session import prepare
 from oddsforge.sources import tables
 
@@ -175,30 +175,35 @@ def approx_top_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- models ----------------------------------------------------------------
 
 def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from oddsforge.plans import models
     return models.team_strength_ratings(_odds(spark, tables_dir))
 
 
 def team_matchup_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from oddsforge.plans import models
     return models.team_matchup_components(_odds(spark, tables_dir))
 
 
 def team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from oddsforge.plans import models
     return models.team_history(_odds(spark, tables_dir))
 
 
 def bookmaker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from oddsforge.plans import models
     return models.bookmaker_clusters(_odds(spark, tables_dir))
 
 
 def price_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from oddsforge.plans import models
     return models.price_anomaly_scores(_odds(spark, tables_dir))
 
 
 def closing_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from oddsforge.plans import models
     return models.closing_price_forecast(_odds(spark, tables_dir))
+
+
+# -- added analyses ----------------------------------------------------------
+
+def fact_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return market.fact_daily_rollup(tables.fct_odds_snapshots(spark, tables_dir))
+
+
+def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.closing_line_value(_odds(spark, tables_dir))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddsforge.plans import build, gold
+from oddsforge.plans import build, gold, quality
 from oddsforge.session import new_run_folder, prepare
 from oddsforge.sources import tables
 from oddsforge.sources.warehouse import Warehouse
@@ -98,9 +99,6 @@ def gold_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split source lines into a valid table and a quarantine table; return both, with reasons."""
-    from oddsforge.plans import quality
-    from pyspark.sql import functions as F
-
     prepare(spark)
     wh = _warehouse(spark, "staging_quarantine")
     checked = quality.with_quarantine_reasons(tables.odds_snapshots(spark, tables_dir))

@@ -232,3 +232,40 @@ def daily_line_series(spark: SparkSession, odds: DataFrame) -> DataFrame:
         "date_day",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines", "games", "bookmakers", "snapshots")],
     )
+
+
+def fact_daily_rollup(fact: DataFrame) -> DataFrame:
+    """Per UTC capture date and bookmaker of the loaded fact: lines, games and mean implied probability.
+
+    Rows without a capture time are left out; the mean covers finite prices above 1.0 only.
+    """
+    priced = is_finite("odds") & (F.col("odds") > 1.0)
+    return (fact.filter(F.col("snapshot_time").isNotNull())
+            .groupBy(times.utc_date("snapshot_time").alias("date_day"), "bookmaker_key")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("game_id").alias("games"),
+                 F.avg(F.when(priced, 1.0 / F.col("odds"))).alias("mean_implied")))
+
+
+def closing_line_value(odds: DataFrame) -> DataFrame:
+    """Per bookmaker: how often and by how much its opening prices beat the closing consensus.
+
+    An outcome's close is its latest capture before the start (the quote's own
+    start time); the closing consensus is the median price across bookmakers
+    then.  A series (one bookmaker's outcome) beats the close when its opening
+    price is higher; ``mean_clv`` is the mean of opening / closing consensus - 1.
+    """
+    q = L.quotes(odds).withColumn("__start", times.commence_ts("commence_time"))
+    outcome = ["game_id", "market_key", "team"]
+    before = q.filter(F.col("snapshot_ts") < F.col("__start"))
+    close_ts = before.groupBy(*outcome).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    close = (before.join(close_ts, [*outcome, "snapshot_ts"])
+             .groupBy(*outcome).agg(F.median("odds").alias("close_consensus")))
+    opening = q.groupBy(*SERIES_COLS).agg(F.min_by("odds", "snapshot_ts").alias("open_odds"))
+    series = opening.join(close, outcome)
+    return series.groupBy("bookmaker_key").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_if(F.col("open_odds") > F.col("close_consensus")).alias("beats"),
+        (F.count_if(F.col("open_odds") > F.col("close_consensus")) / F.count(F.lit(1))).alias("beat_rate"),
+        F.avg(F.col("open_odds") / F.col("close_consensus") - 1.0).alias("mean_clv"),
+    )
