@@ -114,14 +114,16 @@ def newer_than(odds: DataFrame, mark: str) -> DataFrame:
 
 
 def late_rows_dropped(odds: DataFrame, fact: DataFrame) -> DataFrame:
-    """Source lines an incremental load never adds: time unparsed, or not after the mark, and key unknown."""
-    mark = F.broadcast(high_water_mark(fact).select(F.col("mark").alias("__mark")))
+    """Source lines an incremental load never adds: time unparsed, or not after the mark, and key unknown.
+
+    The mark is fetched once and compared as a literal.
+    """
+    cut = F.to_timestamp(F.lit(mark_text(fact)), times.CAPTURE_ID_FORMAT)
     parsed = times.capture_ts("snapshot_time")
     lines = odds.select(*schemas.SILVER_COLUMNS, keys.line_key().alias("snapshot_id"), parsed.alias("__ts"))
-    dropped = (lines.crossJoin(mark)
-               .filter(F.col("__ts").isNull() | (F.col("__ts") <= F.col("__mark")))
+    dropped = (lines.filter(F.col("__ts").isNull() | (F.col("__ts") <= cut))
                .withColumn("reason", F.when(F.col("__ts").isNull(), F.lit("unparsed")).otherwise(F.lit("late")))
-               .drop("__ts", "__mark"))
+               .drop("__ts"))
     known = fact.select("snapshot_id").filter(F.col("snapshot_id").isNotNull())
     return dropped.join(known, "snapshot_id", "left_anti").select(*schemas.SILVER_COLUMNS, "snapshot_id", "reason")
 
