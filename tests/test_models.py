@@ -86,3 +86,20 @@ def test_anomaly_scores_cover_every_quote(spark):
     scores = analysis.price_anomaly_scores(spark, folder)
     quotes = analysis.best_price_by_outcome(spark, folder).agg(F.sum("bookmakers")).first()[0]
     assert scores.count() == quotes
+
+
+def test_anomaly_flags_an_outlying_quote(spark):
+    from oddsforge import schemas
+
+    prepare(spark)
+    # Made-up quotes: five bookmakers price one outcome near 2.0 over three captures; one posts 10.0 once.
+    rows = []
+    for t, cap in enumerate(["20250110T100000Z", "20250110T110000Z", "20250110T120000Z"]):
+        for b, base in enumerate([1.98, 2.0, 2.02, 1.99, 2.01]):
+            price = 10.0 if (b == 4 and t == 2) else base + 0.01 * t
+            rows.append(("g1", "sp", "Sport", "2025-01-11T00:00:00Z", "Home", "Away", f"b{b}", f"B{b}",
+                         "h2h", "Home", price, cap))
+    odds = spark.createDataFrame(rows, schemas.ODDS_SNAPSHOTS)
+    flagged = {(r.bookmaker_key, r.snapshot_ts.hour) for r in models.price_anomaly_scores(odds).collect()
+               if r.is_anomaly}
+    assert flagged == {("b4", 12)}
