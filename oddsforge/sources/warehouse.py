@@ -40,6 +40,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether table ``name`` has been written."""
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,6 +59,7 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def append_table(self, df: DataFrame, name: str) -> None:
+        """Append ``df`` to table ``name`` (created on first use)."""
         df.write.mode("append").parquet(self.path(name))
 
     def read_table(self, name: str, schema=None) -> DataFrame:
@@ -93,6 +95,7 @@ class Warehouse:
         return self.read_fact(name)
 
     def next_load_id(self, name: str = "fct_odds_snapshots") -> int:
+        """One more than the highest load id in the fact (0 when there is no fact)."""
         if not self.exists(name):
             return 0
         row = self._fact_partitions(name).agg(F.max(LOAD)).first()
