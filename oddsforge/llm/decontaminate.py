@@ -114,7 +114,7 @@ class Shard:
                              "words": self.phrases.lengths[phrase], "phrase": phrase})
 
 
-def search_batch(texts: pd.Series, phrases: Phrases, before: pd.DataFrame | None = None) -> pd.DataFrame:
+def search_batch(phrases: Phrases, texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
     """What the phrases hit in each text of a batch, added to what was hit ``before``."""
     counts, found, shard = [], [], Shard(phrases)
     for doc, text in enumerate(texts):
@@ -125,11 +125,7 @@ def search_batch(texts: pd.Series, phrases: Phrases, before: pd.DataFrame | None
             found.append(shard.hits())
             shard = Shard(phrases)
     found.append(shard.hits())
-    n = len(texts)
-    out = {"n_words": counts, "n_hit": [0] * n} | {k: [[] for _ in range(n)]
-                                                   for k in ("items", "first", "last", "start", "stop")}
-    if before is not None:
-        out |= {k: before[k].tolist() for k in out}
+    out = {k: before[k].tolist() for k in ("n_hit", "items", "first", "last", "start", "stop")} | {"n_words": counts}
     for doc, hits in pd.concat(found).groupby("doc"):
         starts = np.concatenate([hits["start"].to_numpy(), out["first"][doc]]).astype(np.int64)
         stops = np.concatenate([(hits["start"] + hits["words"]).to_numpy(), out["last"][doc]]).astype(np.int64)
@@ -139,18 +135,23 @@ def search_batch(texts: pd.Series, phrases: Phrases, before: pd.DataFrame | None
         out["items"][doc] = sorted({*out["items"][doc], *(x for p in hits["phrase"].unique() for x in phrases.owners[p])})
         out["first"][doc], out["last"][doc] = first, last
         out["start"][doc], out["stop"][doc] = spots[first, 0], spots[last - 1, 1]
-    return pd.DataFrame(out)
+    return pd.DataFrame(out)[before.columns]
 
 
-def _search(docs: DataFrame, phrases: Phrases, *columns: Column) -> Column:
+def _no_hits() -> Column:
+    spans = [F.array().cast("array<int>").alias(k) for k in ("first", "last", "start", "stop")]
+    return F.struct(F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+                    F.array().cast("array<string>").alias("items"), *spans)
+
+
+def _search(docs: DataFrame, phrases: Phrases, text: Column, before: Column) -> Column:
     sent = docs.sparkSession.sparkContext.broadcast(phrases)
 
     @F.pandas_udf(HIT_TYPE)
-    def search(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for texts, *before in batches:
-            yield search_batch(texts, sent.value, *before)
+    def search(texts: pd.Series, hits: pd.DataFrame) -> pd.DataFrame:
+        return search_batch(sent.value, texts, hits)
 
-    return search(*columns)
+    return search(text, before)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
@@ -172,7 +173,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         if i:
             work_root(docs.sparkSession)
             docs = docs.checkpoint()
-        docs = docs.withColumn(found, _search(docs, phrases, source, *[F.col(found)] * bool(i)))
+        docs = docs.withColumn(found, _search(docs, phrases, source, F.col(found) if i else _no_hits()))
     return docs
 
 

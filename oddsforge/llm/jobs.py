@@ -39,9 +39,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics, base rules and the likelihood-ratio verdict of every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     ratios = quality.fit_log_ratios(docs, quality.trusted_keys(table(spark, tables_dir, "labels")))
-    return quality.quality(docs, ratios).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "log_ratio")
+    return quality.quality(docs, ratios).select("doc_id", "quality.*")
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
-BLANKS = r"[ \t-\r]+"
+BLANKS, BLANK_CHARS = r"[ \t-\r]+", " \t\n\x0b\x0c\r"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,12 +27,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
     Written out inside another function's lambda, it would be computed again for each element.
     """
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    return F.get(F.transform(F.array(value), lambda x: body(x)), F.lit(0))
 
 
 def words_of(text: Column) -> Column:
     """Words between ASCII white space; an empty array for NULL."""
-    inside = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    inside = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANK_CHARS))
     return F.when(inside == "", F.array().cast("array<string>")).otherwise(F.split(inside, BLANKS))
 
 
@@ -41,8 +42,8 @@ def word_hashes(words: Column) -> Column:
 
 def doubled(hashes: Column, width: int) -> Column:
     """Hashes of all runs of ``2 * width`` words from those of all runs of ``width`` words."""
-    return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - width, F.lit(0))),
-                       lambda h, i: F.xxhash64(h, F.get(hashes, i + width)))
+    return let(hashes, lambda x: F.transform(F.slice(x, 1, F.greatest(F.size(x) - width, F.lit(0))),
+                                             lambda h, i: F.xxhash64(h, F.get(x, i + width))))
 
 
 def covered_words(windows: Column, width: int = WINDOW_WORDS) -> Column:
@@ -96,8 +97,31 @@ def mean_log_ratio(words: Column, pairs: Column, ratios: list[float]) -> Column:
     return F.coalesce(F.try_divide(total(words) + total(pairs), F.size(words) + F.size(pairs)), F.lit(0.0))
 
 
+def text_quality(text: Column, ratios: list[float]) -> Column:
+    """Word statistics and verdict of a text in one struct, so that each text is worked through once."""
+    whole = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(BLANK_CHARS)) != "")
+
+    def measured(words: Column, one: Column, two: Column) -> Column:
+        numbers = {
+            "n_words": F.size(words), "word_chars": F.char_length(F.array_join(words, "")),
+            "n_symbols": F.char_length(whole) - F.char_length(F.regexp_replace(whole, r"[#*$%&|<>]+", "")),
+            "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+            "n_repeat_words": let(doubled(doubled(two, 2), 4), covered_words)}
+        return F.struct(*[v.cast("bigint").alias(k) for k, v in numbers.items()],
+                        mean_log_ratio(one, two, ratios).alias("log_ratio"))
+
+    def judged(x: Column) -> Column:
+        failed = (x["n_words"] < LEAST_WORDS) | (100 * x["n_repeat_words"] > MOST_REPEATED_PERCENT * x["n_words"])
+        return F.struct(*[x[k].alias(k) for k in MEASURES], failed.alias("base_failed"),
+                        (~failed & (x["log_ratio"] >= LEAST_RATIO)).alias("kept"))
+
+    return let(let(words_of(text), lambda words: let(word_hashes(words), lambda one: let(
+        doubled(one, 1), lambda two: measured(words, one, two)))), judged)
+
+
 def quality(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
-    """Add the word statistics, ``log_ratio``, ``base_failed`` and ``kept`` to every row.
+    """Add ``quality`` to every row: a struct of word statistics, ``log_ratio``, ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than ``LEAST_WORDS`` words or when
     over ``MOST_REPEATED_PERCENT`` percent of its words lie in repeated windows.
@@ -105,26 +129,9 @@ def quality(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFra
 
     NULL and empty texts have no words and fail.  Rows don't depend on each
     other, so repeated rows get equal results and an empty table stays empty.
-    Input columns with the names of new ones are replaced.
+    An input column ``quality`` is replaced.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
-    words, one, two, eight = (F.col(f"__{x}") for x in ("words", "one", "two", "eight"))
-    return (docs.withColumn("__words", words_of(F.col(text)))
-            .withColumn("__one", word_hashes(words))
-            .withColumn("__two", doubled(one, 1))
-            .withColumn("__eight", let(doubled(two, 2), lambda four: doubled(four, 4)))
-            .withColumn("n_words", F.size(words).cast("bigint"))
-            .withColumn("word_chars", F.char_length(F.array_join(words, "")).cast("bigint"))
-            .withColumn("n_symbols", (F.char_length(whole) - F.char_length(F.regexp_replace(whole, r"[#*$%&|<>]+", "")))
-                        .cast("bigint"))
-            .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"))
-            .withColumn("n_repeat_words", covered_words(eight))
-            .withColumn("log_ratio", mean_log_ratio(one, two, ratios))
-            .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
-                        | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= LEAST_RATIO))
-            .drop("__words", "__one", "__two", "__eight"))
+    return docs.withColumn("quality", text_quality(F.col(text), ratios))
 
 
 def trusted_keys(labels: DataFrame, most: int = 20_000) -> DataFrame:
