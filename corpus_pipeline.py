@@ -17,7 +17,7 @@ from oddsforge.session import new_run_folder
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the word rules and read like the trusted ones."""
     ratios = quality.fit_log_ratios(docs, quality.trusted_keys(table(spark, tables_dir, "labels")))
-    return quality.quality(docs, ratios).filter("kept").select(docs.columns)
+    return quality.quality(docs, ratios).filter("quality.kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
