@@ -4,6 +4,10 @@ Every stretch of ``LENGTH`` bytes holds one lowest-hashed seed of ``SEED``
 bytes, and equal stretches hold it at the same place.  So documents that share
 a stretch share a seed: the text around shared seeds is gathered by seed, and
 there a Burrows-Wheeler index tells which stretches are equal.
+
+Groups of copies are thinned out first.  Texts are cut into blocks at places
+that their content decides, and a block that a text with a smaller key has as a
+whole is marked at once.  The index then needs only its first holder.
 """
 
 from __future__ import annotations
@@ -17,16 +21,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
-from oddsforge.llm.text import merged_spans
+from xxhash import xxh3_128_digest
+
 from oddsforge.llm.suffixes import suffix_order
+from oddsforge.llm.text import merged_spans
 from oddsforge.session import work_root
 
 #: Bytes of a repeated string; shorter repeats stay.
 LENGTH = 50
 #: Bytes of a seed: 16 + 4, see :func:`seed_hashes`.
 SEED = 20
-#: Bytes hashed or indexed at once, about.
-CHUNK = 4_000_000
+#: Bytes of a block, on average.
+BLOCK = 512
+#: Bits of a seed's hash that are kept; equal hashes only bring texts together to be compared.
+SEED_BITS = 48
+#: Bytes indexed at once, about: few enough for the index to stay in a processor's cache.
+CHUNK = 250_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,7 +63,7 @@ def seeds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A stretch belongs to the lowest hash in it; stretches in a row with the same hash are one entry.
     """
     if len(raw) < LENGTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     low, width, span = seed_hashes(raw), 1, LENGTH - SEED + 1
     while 2 * width <= span:
         low = np.minimum(low[:-width], low[width:])
@@ -64,7 +74,7 @@ def seeds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     gaps = np.diff(first, append=len(low))
     pieces = -(-gaps // span)
     starts = np.repeat(first, pieces) + span * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    return low[starts].view(np.int64), starts, np.append(starts[1:], len(low)) - 1
+    return (low[starts] >> np.uint64(64 - SEED_BITS)).view(np.int64), starts, np.append(starts[1:], len(low)) - 1
 
 
 def stretch_groups(symbols: np.ndarray, remaining: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -143,12 +153,50 @@ def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
 
 def joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
     """All parts in one array; an empty one of the same kind without parts."""
-    return np.concatenate([np.zeros(0, kind), *parts], dtype=kind, casting="same_kind")
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+def blocks(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First stretch start of each block, and the end of the last block; a block begins at a rare seed."""
+    starts = len(data) - LENGTH + 1
+    if starts < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    low = seed_hashes(np.frombuffer(data, np.uint8))[1:starts]
+    cut = np.concatenate([[0], 1 + np.flatnonzero(low < np.uint64(2 ** 64 // BLOCK)), [starts]])
+    return cut[:-1], cut[1:]
+
+
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        owner, start, stop, digest = [], [], [], []
+        for i, raw in enumerate(batch["raw"]):
+            data = raw.as_py() or b""
+            first, last = blocks(data)
+            # A block's text holds all of every stretch that starts in it.
+            digest.extend(xxh3_128_digest(data[a:b + LENGTH - 1]) for a, b in zip(first.tolist(), last.tolist(), strict=True))
+            owner.append(np.full(len(first), i))
+            start.append(first)
+            stop.append(last)
+        at = pa.array(joined(owner, np.int64))
+        yield pa.record_batch({"key": batch["key"].take(at), "version": batch["version"].take(at),
+                               "start": joined(start, np.int64).astype(np.int32),
+                               "stop": joined(stop, np.int64).astype(np.int32), "digest": pa.array(digest, pa.binary())})
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds of the stretches outside the given blocks."""
     for batch in batches:
-        found = [np.unique(seeds(np.frombuffer(x.as_buffer() or b"", np.uint8))[0]) for x in batch["raw"]]
+        found = []
+        for raw, copied in zip(batch["raw"], batch["copied"], strict=True):
+            seed, first, last = seeds(np.frombuffer(raw.as_buffer() or b"", np.uint8))
+            if copied.is_valid and len(copied.values) and len(seed):
+                open_ = np.ones(last[-1] + 2, np.int64)
+                for block in copied.as_py():
+                    open_[block["start"] + 1:block["stop"] + 1] = 0
+                open_[0] = 0
+                before = np.cumsum(open_)
+                seed = seed[before[last + 1] > before[first]]
+            found.append(np.unique(seed))
         owner = np.repeat(np.arange(len(found)), [*map(len, found)])
         yield pa.record_batch({"key": batch["key"].take(pa.array(owner)), "seed": joined(found, np.int64)})
 
@@ -168,7 +216,7 @@ def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = pa.array(joined(owner, np.int64))
         yield pa.record_batch({
             "key": batch["key"].take(at), "version": batch["version"].take(at),
-            "seed": joined(seed, np.int64), "start": joined(start, np.int32),
+            "seed": joined(seed, np.int64), "start": joined(start, np.int64).astype(np.int32),
             "piece": pa.array(piece, pa.binary())})
 
 
@@ -229,7 +277,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     keyed = docs.drop("removed").filter(F.col(key).isNotNull())
     kind = dict(docs.dtypes)[key]
     raw, version = F.col(text).cast("binary"), F.hash(text)
-    rows = keyed.select(F.col(key).alias("key"), raw.alias("raw")).mapInArrow(_seed_rows, f"key {kind}, seed long")
+    parts = (keyed.select(F.col(key).alias("key"), version.alias("version"), raw.alias("raw"))
+             .mapInArrow(_block_rows, f"key {kind}, version int, start int, stop int, digest binary"))
+    first = parts.groupBy("digest").agg(F.min("key").alias("first"))
+    copied = parts.join(first, "digest").filter("key > first").drop("digest", "first").checkpoint()
+    by_key = copied.groupBy("key").agg(F.collect_list(F.struct("version", "start", "stop")).alias("copied"))
+    rows = (keyed.join(by_key, keyed[key] == by_key["key"], "left")
+            .select(F.col(key).alias("key"), raw.alias("raw"),
+                    F.filter("copied", lambda x: x["version"] == version).alias("copied"))
+            .mapInArrow(_seed_rows, f"key {kind}, seed long"))
     same = Window.partitionBy("seed")
     shared = (rows.withColumn("least", F.min("key").over(same)).withColumn("most", F.max("key").over(same))
               .filter("least < most").groupBy("key").agg(F.collect_set("seed").alias("seeds")))
@@ -238,6 +294,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
               .mapInArrow(_piece_rows, f"key {kind}, version int, seed long, start int, piece binary"))
     spans = (pieces.repartition("seed").sortWithinPartitions("seed", "key")
              .mapInPandas(_span_rows, f"key {kind}, version int, start int, stop int")
+             .unionByName(copied.withColumn("stop", F.col("stop") + LENGTH - 1))
              .groupBy("key").agg(F.collect_list(F.struct("version", "start", "stop")).alias("__spans")))
     found = keyed.join(spans, keyed[key] == spans["key"], "left").drop(spans["key"])
     found = found.withColumn("__spans", F.filter("__spans", lambda x: x["version"] == version))

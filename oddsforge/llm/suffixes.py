@@ -23,13 +23,15 @@ def suffix_order(symbols: np.ndarray, remaining: np.ndarray, bits: int) -> np.nd
         key |= np.where(remaining > step, padded[step:step + n], 0)
     longest = int(remaining.max(initial=0))
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:n]
-        if width >= longest or fresh.all():
+        if fresh.all():
             return order
         rank = np.empty(n + width, np.int64)
         rank[n:] = 0
         rank[order] = np.cumsum(fresh)
+        if width >= longest:
+            return np.argsort((rank[:n] << 31) | np.arange(n))
         key = (rank[:n] << 31) | np.where(remaining > width, rank[width:width + n], 0)
         width *= 2
