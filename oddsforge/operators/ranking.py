@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsforge.session import work_root
+
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each ``keys`` group under ``order``; NULL keys form one group.
@@ -36,40 +38,15 @@ def sequence_number(df: DataFrame, order: Sequence[str], out: str = "seq") -> Da
 
     Computed without a single-partition window: rows are range-partitioned on
     ``order``, numbered within their range, and each range is offset by the
-    sizes of the ranges before it (one small row per range).
+    sizes of the ranges before it (one small row per range).  The ranges are
+    stored first, since Spark may draw them differently when it computes them again.
     """
     pid = "__pid"
-    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id())
+    work_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(out, F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
     sizes = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(pid, (F.sum("__n").over(Window.orderBy(pid)) - F.col("__n")).alias("__off"))
     return (local.join(F.broadcast(offsets), pid)
             .withColumn(out, (F.col(out) + F.col("__off")).cast("bigint"))
             .drop(pid, "__off"))
-
-
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                out: str = "rank", count_out: str | None = None) -> DataFrame:
-    """Add the 1-based position of each row within its ``keys`` group in ascending ``order``.
-
-    Rows are range-partitioned on ``keys + order``, so a group holding a large
-    share of the data spans several tasks; each task numbers its slice, and
-    each slice is offset by the sizes of the same group's slices in earlier
-    ranges (a summary with at most one row per range and group).  With
-    ``count_out`` the group's size is added too.  NULL keys form one group.
-    """
-    keys, order = list(keys), list(order)
-    pid = "__pid"
-    ranged = df.repartitionByRange(*keys, *order).withColumn(pid, F.spark_partition_id())
-    local = ranged.withColumn(out, F.row_number().over(Window.partitionBy(pid, *keys).orderBy(*order)))
-    sizes = ranged.groupBy(pid, *keys).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col(pid).alias("__opid"), *[F.col(k).alias(f"__o_{k}") for k in keys],
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
-        F.sum("__n").over(Window.partitionBy(*keys)).alias("__total"))
-    cond = [local[pid] == offsets["__opid"]] + [local[k].eqNullSafe(offsets[f"__o_{k}"]) for k in keys]
-    joined = local.join(offsets, cond).withColumn(out, (F.col(out) + F.col("__off")).cast("int"))
-    if count_out:
-        joined = joined.withColumn(count_out, F.col("__total").cast("int"))
-    return joined.drop(pid, "__opid", "__off", "__total", *[f"__o_{k}" for k in keys])

@@ -63,10 +63,8 @@ def pending(files: DataFrame, done_silver_keys: DataFrame) -> DataFrame:
 
 def checked(files: DataFrame) -> DataFrame:
     """Layout files with ``valid`` (exactly one JSON document) and the parsed ``root``."""
-    lay = layout_files(files)
-    valid = payload.is_json_document(F.col("payload"))
-    return lay.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(
-        "root", F.when(F.col("valid"), payload.parse("payload")))
+    return (layout_files(files).withColumn("root", payload.document("payload"))
+            .withColumn("valid", F.col("root").isNotNull()))
 
 
 def flatten_checked(chk: DataFrame) -> DataFrame:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsforge.functions import keys, payload
-from oddsforge.operators.ranking import rank_within
 
 
 def with_keys(captures: DataFrame) -> DataFrame:
     """Captures with their bronze key, their rank among captures sharing it, and the share count.
 
     Captures of one sport in one second share a key; the earliest (then the
-    smallest id) is the one that lands.  Ranking is range-partitioned, so even
-    a key shared by a large share of the captures is numbered in parallel.
+    smallest id) is the one that lands.
     """
     keyed = captures.withColumn("bronze_key", keys.bronze_key("sport", "captured_at"))
-    return rank_within(keyed, ["bronze_key"], ["captured_at", "capture_id"], "rank", "n")
+    same = Window.partitionBy("bronze_key")
+    return (keyed.withColumn("rank", F.row_number().over(same.orderBy("captured_at", "capture_id")))
+            .withColumn("n", F.count("*").over(same).cast("int")))
 
 
 def key_collisions(captures: DataFrame) -> DataFrame:

@@ -35,6 +35,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="oddsforge-")
         log.warning("spark.checkpoint.dir is unset; using local scratch folder %s", root)
         sc.setCheckpointDir(root)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsforge import schemas
-from oddsforge.sources.bronze import qualified
+from oddsforge.sources.bronze import qualified, text_body
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Files may land days after their capture time; keep them eligible.
-MAX_FILE_AGE = "3650d"
+# A stream ignores files this much older than the newest one. Copy tools may write 1970 as a
+# file's time, so the age reaches back beyond that: no file is ever too old.
+MAX_FILE_AGE = "36500d"
 
 
 def bronze_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,23 +31,17 @@ def bronze_files(spark: SparkSession, root: str, max_files_per_trigger: int | No
         F.substring(F.col("path"), len(base) + 2, 1 << 30).alias("bronze_key"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.decode(F.col("content"), "UTF-8").alias("payload"),
+        text_body("content").alias("payload"),
     )
 
 
 def table_files(spark: SparkSession, folder: str, name: str = "odds_snapshots",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of table ``name`` as a stream over its Parquet file(s) in ``folder``.
+    """Rows of table ``name``, stored as ``{folder}/{name}.parquet``, as a stream.
 
-    Matches ``{name}.parquet`` directly in ``folder`` or any Parquet file in a
-    ``{name}`` sub-folder layout via the glob filter; new files are picked up
-    as they arrive.
+    The table is one file or a folder of part files; new parts are picked up as they arrive.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet").option("maxFileAge", MAX_FILE_AGE))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return parquet_folder(spark, f"{folder}/{name}.parquet", name, max_files_per_trigger)
 
 
 def parquet_folder(spark: SparkSession, folder: str, name: str = "odds_snapshots",

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from oddsforge.operators.history import change_versions
 from oddsforge.operators.ordered import day_bucket, last_before, previous_row
-from oddsforge.operators.ranking import rank_within, sequence_number
+from oddsforge.operators.ranking import sequence_number
+from oddsforge.plans.capture import with_keys
 
 from .compare import as_counter, diff
 
@@ -72,21 +73,19 @@ def test_change_versions_tile_the_timeline(spark):
         assert vs[-1].valid_to is None
 
 
-def test_sequence_number_is_global_rank(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).cast("string").alias("key"))
-    got = sorted((r.key, r.seq) for r in sequence_number(df, ["key"]).collect())
-    want = sorted(zip(sorted(r.key for r in df.collect()), range(1, 5001)))
-    assert got == want
+def test_sequence_number_is_global_rank_with_wide_rows_in_many_files(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    wide = F.repeat(F.md5(F.col("id").cast("string")), 10)
+    spark.range(0, 60_000, 1, 7).select(F.sha1(F.col("id").cast("string")).alias("key"), wide.alias("body")).write.parquet(path)
+    rows = sequence_number(spark.read.parquet(path), ["key"]).select("key", "seq").collect()
+    assert [r.seq for r in sorted(rows, key=lambda r: r.key)] == [*range(1, 60_001)]
 
 
-def test_rank_within_equals_row_number(spark):
-    rnd = random.Random(3)
-    # One key holds most rows, as a hot key would.
-    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.randrange(10_000), i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "k string, t int, i int")
-    got = rank_within(df, ["k"], ["t", "i"], "r", "n").select("k", "t", "i", "r", "n")
-    w = Window.partitionBy("k").orderBy("t", "i")
-    want = df.select("k", "t", "i", F.row_number().over(w).alias("r"),
-                     F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n"))
-    g, e = as_counter(got.collect()), as_counter(want.collect())
-    assert g == e, diff(g, e)
+def test_every_capture_is_planned_once(spark, tmp_path):
+    path = str(tmp_path / "captures")
+    at = F.timestamp_seconds(F.lit(1_740_000_000) + (F.col("id") / 2).cast("int"))
+    (spark.range(0, 40_000, 1, 6).select(F.col("id").alias("capture_id"), F.lit("sport").alias("sport"), at.alias("captured_at"),
+                                         F.repeat(F.lit("[]  "), 100).alias("payload")).write.parquet(path))
+    planned = with_keys(spark.read.parquet(path)).select("capture_id", "rank", "n").collect()
+    assert sorted((r.capture_id, r.rank, r.n) for r in planned) == [(i, i % 2 + 1, 2) for i in range(40_000)]
+
