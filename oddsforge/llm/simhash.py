@@ -1,19 +1,20 @@
 """SimHash near-duplicates: fingerprints of word shingles, linked by exact tiled comparison.
 
-Distinct fingerprints are laid out in cells by the number of ones in each of
-their four 16-bit parts.  Two fingerprints within ``radius`` bits of each other
-have part counts that differ by at most ``radius`` in total, so a tile of
-fingerprints is compared only with the tiles of such cells, all pairs at once.
+Two fingerprints within ``radius`` bits of each other are equal in at least one
+of their ``radius + 1`` parts, so they are dealt out by each part in turn.  What
+falls together is laid out in tiles by the number of ones; a tile is compared
+with the tiles whose numbers of ones are within ``radius`` of its own, all pairs
+at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, product, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
@@ -25,7 +26,6 @@ from oddsforge.session import work_root
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
-PARTS, PART_BITS = 4, 16
 #: Fingerprints in a tile, about; a comparison holds the square of it in memory.
 TILE = 1024
 #: Shingles whose bits are counted at once.
@@ -58,16 +58,11 @@ def fingerprints(texts: pd.Series) -> pd.Series:
     return pd.Series([fingerprint(x) for x in texts], dtype="int64")
 
 
-def part_counts(bits: Column) -> list[Column]:
-    """Ones in each part of a fingerprint."""
-    mask = F.lit((1 << PART_BITS) - 1)
-    return [F.bit_count(F.shiftrightunsigned(bits, PART_BITS * i).bitwiseAND(mask)) for i in range(PARTS)]
-
-
-def near_cells(radius: int) -> list[tuple[int, ...]]:
-    """Steps from a cell to all cells within ``radius``, one of each opposite pair."""
-    steps = product(range(-radius, radius + 1), repeat=PARTS)
-    return [s for s in steps if sum(map(abs, s)) <= radius and s >= (0,) * PARTS]
+def parts(bits: str, count: int) -> list[Column]:
+    """A fingerprint cut into ``count`` runs of neighbouring bits."""
+    edges = [64 * i // count for i in range(count + 1)]
+    return [F.shiftrightunsigned(F.shiftleft(bits, 64 - stop), 64 - (stop - start))
+            for start, stop in zip(edges, edges[1:], strict=False)]
 
 
 def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,30 +86,37 @@ def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
     return left[:0], left[:0]
 
 
+def tiles_of(prints: DataFrame, bits: str, radius: int) -> DataFrame:
+    """Tiles ``(deal, tile, bits, least, most)`` of distinct fingerprints; the last two bound their ones.
+
+    A fingerprint is in one tile for each of its parts.  Those with an equal part
+    have the same ``deal``, of which there are so many that most fill one tile.
+    """
+    deals = F.lit(max(1, prints.count() // TILE))
+    places = [F.struct(F.lit(i).alias("part"), F.pmod(F.xxhash64(x), deals).alias("number"))
+              for i, x in enumerate(parts(bits, radius + 1))]
+    dealt = prints.select(F.col(bits).alias("bits"), F.bit_count(bits).alias("ones"),
+                          F.explode(F.array(*places)).alias("deal"))
+    # Tiles are filled in order of ones; a count of ones that more than one tile shares is spread by hash.
+    before = Window.partitionBy("deal").orderBy("ones").rowsBetween(Window.unboundedPreceding, -1)
+    layout = (dealt.groupBy("deal", "ones").agg(F.count("*").alias("n"))
+              .select("deal", "ones", F.ceil(F.col("n") / TILE).alias("spread"),
+                      F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / TILE).alias("first")))
+    return (dealt.join(layout, ["deal", "ones"])
+            .groupBy("deal", (F.col("first") + F.pmod(F.xxhash64("bits"), "spread")).alias("tile"))
+            .agg(F.collect_list("bits").alias("bits"), F.min("ones").alias("least"), F.max("ones").alias("most")))
+
+
 def fingerprint_links(prints: DataFrame, bits: str, radius: int = RADIUS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits of each other."""
-    side = PART_BITS + 1
-    cell = sum((c * side ** i for i, c in enumerate(part_counts(F.col(bits)))), F.lit(0))
-    placed = prints.select(F.col(bits).alias("bits"), cell.cast("int").alias("cell"))
-    # At most 17 ** 4 cells, however many fingerprints there are.
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).checkpoint()
-    tiles = (placed.join(F.broadcast(cells), "cell")
-             .groupBy("cell", F.expr("int(pmod(xxhash64(bits), tiles))").alias("tile"))
-             .agg(F.collect_list("bits").alias("bits")).checkpoint())
-    steps = F.array(*[F.struct(*[F.lit(x).alias(f"d{i}") for i, x in enumerate(s)]) for s in near_cells(radius)])
-    count = [F.floor(F.col("cell") / side ** i) % side for i in range(PARTS)]
-    inside = F.lit(True)
-    for i in range(PARTS):
-        inside &= (count[i] + F.col(f"step.d{i}")).between(0, PART_BITS)
-    there = F.col("cell") + sum(F.col(f"step.d{i}") * side ** i for i in range(PARTS))
-    near = (tiles.withColumn("step", F.explode(steps)).filter(inside)
-            .select("cell", "tile", "bits", there.cast("int").alias("to_cell")))
-    sizes = F.broadcast(cells.withColumnRenamed("cell", "to_cell"))
-    pairs = (near.join(sizes, "to_cell")
-             .select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("to_tile"))
-             .filter("to_cell != cell OR to_tile >= tile")
-             .select(F.col("bits").alias("left"), "to_cell", "to_tile"))
-    others = tiles.select(F.col("cell").alias("to_cell"), F.col("tile").alias("to_tile"), F.col("bits").alias("right"))
+    tiles = tiles_of(prints, bits, radius).checkpoint()
+    bounds = tiles.select("deal", "tile", "least", "most")
+    others = bounds.toDF("deal", "to_tile", "to_least", "to_most")
+    pairs = (bounds.join(others, "deal").filter("to_tile >= tile")
+             .filter((F.col("to_least") - F.col("most") <= radius) & (F.col("least") - F.col("to_most") <= radius))
+             .select("deal", "tile", "to_tile"))
+    left = tiles.select("deal", "tile", F.col("bits").alias("left"))
+    right = tiles.select("deal", F.col("tile").alias("to_tile"), F.col("bits").alias("right"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,7 +124,8 @@ def fingerprint_links(prints: DataFrame, bits: str, radius: int = RADIUS) -> Dat
             a, b = (np.concatenate([x[i] for x in links]) if links else np.zeros(0, np.int64) for i in (0, 1))
             yield pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
 
-    return pairs.join(others, ["to_cell", "to_tile"]).select("left", "right").mapInPandas(compare, "a long, b long")
+    return (pairs.join(left, ["deal", "tile"]).join(right, ["deal", "to_tile"]).select("left", "right")
+            .mapInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", radius: int = RADIUS) -> DataFrame:
@@ -138,7 +141,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ra
     work_root(docs.sparkSession)
     prints = docs.select(F.col(key).alias("key"), fingerprints(text).alias("bits")).checkpoint()
     nodes = prints.groupBy("bits").agg(F.min("key").alias("first")).checkpoint()
-    links = fingerprint_links(nodes, "bits", radius).distinct()
+    links = fingerprint_links(nodes, "bits", radius).distinct().checkpoint()
     groups = connected_components(links, [], "a", "b").select(F.col("node").alias("bits"), "component")
     grouped = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     ids = grouped.groupBy("component").agg(F.min("first").alias("component_id"))

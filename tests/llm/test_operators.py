@@ -77,6 +77,29 @@ def test_near_duplicates_equal_brute_force(docs):
     assert len(rows) == docs.count()
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+def test_links_across_tiles_equal_brute_force(spark, monkeypatch, radius):
+    monkeypatch.setattr(simhash, "TILE", 8)
+    rng = np.random.default_rng(5)
+    bits = rng.integers(0, 1 << 63, 150, dtype=np.uint64)
+    # Variants of one fingerprint share most of its parts, so they fill many tiles.
+    flips = np.uint64(1) << rng.integers(0, 64, (200, 2), dtype=np.uint64)
+    bits = np.unique(np.concatenate([bits, bits[:1] ^ flips[:, 0] ^ flips[:, 1], [np.uint64(0), np.uint64(2**64 - 1)]]))
+    rows = spark.createDataFrame([(int(x),) for x in bits.view(np.int64)], "bits long").repartition(4)
+    linked = {frozenset((r.a, r.b)) for r in simhash.fingerprint_links(rows, "bits", radius).collect()}
+
+    def groups(pairs):
+        label = {int(x): int(x) for x in bits.view(np.int64)}
+        while any(label[a] != label[b] for a, b in pairs):
+            for a, b in pairs:
+                label[a] = label[b] = min(label[a], label[b])
+        return label
+
+    near = np.argwhere(np.bitwise_count(bits[:, None] ^ bits[None, :]) <= radius)
+    signed = bits.view(np.int64).tolist()
+    assert groups([tuple(x) for x in linked]) == groups([(signed[i], signed[j]) for i, j in near])
+
+
 def test_passages_equal_brute_force(spark, docs, monkeypatch):
     texts = made_up_texts()
     items = [("7", " ".join(texts[60].split()[30:80])), ("7", "nine ten ONE two"), ("b", texts[9]), (None, texts[10]), ("c", None), ("d", "")]
