@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsforge.plans import approx, gold, history, lines, market, models, quality, series
+from oddsforge.plans import approx, gold, history, lines, market, models, quality, series, teams
 from oddsforge.session import prepare
 from oddsforge.sources import tables
 
@@ -65,6 +65,14 @@ def lines_with_sport_title_as_of(spark: SparkSession, tables_dir: str) -> DataFr
     return history.lines_with_sport_title_as_of(_odds(spark, tables_dir))
 
 
+def team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return teams.team_history(_odds(spark, tables_dir))
+
+
+def lines_with_team_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return teams.lines_with_team_as_of(_odds(spark, tables_dir))
+
+
 def fact_with_bookmaker(spark: SparkSession, tables_dir: str) -> DataFrame:
     odds = _odds(spark, tables_dir)
     return history.fact_with_bookmaker(tables.fct_odds_snapshots(spark, tables_dir), gold.dim_bookmakers(odds))
@@ -130,6 +138,10 @@ def opening_closing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.opening_closing_lines(_odds(spark, tables_dir))
 
 
+def market_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_convergence(_odds(spark, tables_dir))
+
+
 def bookmaker_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.bookmaker_margin(_odds(spark, tables_dir))
 
@@ -182,10 +194,6 @@ def team_matchup_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.team_matchup_components(_odds(spark, tables_dir))
 
 
-def team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.team_history(_odds(spark, tables_dir))
-
-
 def bookmaker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.bookmaker_clusters(_odds(spark, tables_dir))
 

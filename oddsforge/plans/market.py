@@ -18,6 +18,7 @@ from oddsforge.operators.ordered import previous_row
 from oddsforge.operators.ranking import is_finite
 from oddsforge.plans import gold
 from oddsforge.plans import lines as L
+from oddsforge.plans.history import value_per_capture
 
 POINT = ["game_id", "market_key", "team", "snapshot_ts"]
 OFFER = ["game_id", "bookmaker_key", "market_key", "snapshot_ts"]
@@ -49,6 +50,25 @@ def consensus_price(odds: DataFrame) -> DataFrame:
     ).withColumn("spread", F.col("max_odds") - F.col("min_odds"))
 
 
+def market_convergence(odds: DataFrame) -> DataFrame:
+    """Mean distance of the consensus probability from its closing value, per market and whole hours to the start.
+
+    A game starts when its latest schedule says; games without a valid start are
+    left out.  An outcome's close is its last capture before the start.
+    """
+    schedule = value_per_capture(odds, "game_id", "commence_time").groupBy("game_id").agg(
+        times.commence_ts(F.max_by("commence_time", "snapshot_ts")).alias("start"))
+    consensus = L.quotes(odds).groupBy(*POINT).agg(F.median(1.0 / F.col("odds")).alias("consensus"))
+    points = consensus.join(schedule, "game_id").filter("snapshot_ts < start")
+    outcome = ["game_id", "market_key", "team"]
+    closes = points.groupBy(*outcome).agg(F.max("snapshot_ts").alias("closed_at"),
+                                          F.max_by("consensus", "snapshot_ts").alias("close"))
+    hours = F.floor((F.unix_seconds("start") - F.unix_seconds("snapshot_ts")) / 3600)
+    return (points.join(closes, outcome).filter("snapshot_ts < closed_at")
+            .groupBy("market_key", hours.alias("hours_to_start"))
+            .agg(F.count("*").alias("points"), F.avg(F.abs(F.col("consensus") - F.col("close"))).alias("mean_gap")))
+
+
 def bookmaker_margin(odds: DataFrame) -> DataFrame:
     """Per offer with at least two quotes: outcomes, sum of implied probabilities, overround."""
     q = L.quotes(odds)
