@@ -100,9 +100,11 @@ def refresh(spark: SparkSession, root: str, captures: DataFrame, listed_files: D
     """One scheduled refresh over the folder ``root`` (bronze/, silver/, gold/).
 
     Lands new captures (refusing keys already landed or listed), refines every
-    pending bronze file into silver, appends its rows to the source table
-    ``gold/odds_snapshots`` and rebuilds gold.  Returns rows per stage.  A
-    rerun with no new captures changes nothing.
+    pending bronze file into silver and rebuilds gold.  The source of gold is
+    the silver store's committed rows, after those of ``gold/odds_snapshots``
+    where that table exists (lines loaded before the store did), so a refresh
+    that failed at any step is completed by the next one.  Returns rows per
+    stage.  A rerun with no new captures changes nothing.
     """
     bronze_root = f"{root}/bronze"
     landed = land_captures(spark, captures, bronze_root, listed_files.select("bronze_key"))
@@ -111,8 +113,10 @@ def refresh(spark: SparkSession, root: str, captures: DataFrame, listed_files: D
     handled = store.refine(files, listed_silver_keys)
     new_rows = store.last_run_rows.select(*schemas.SILVER_COLUMNS)
     wh = Warehouse(spark, f"{root}/gold")
-    wh.append_table(new_rows, "odds_snapshots")
-    build.gold_build(spark, wh, wh.read_table("odds_snapshots", schemas.ODDS_SNAPSHOTS))
+    source = store.rows()
+    if wh.exists("odds_snapshots"):
+        source = wh.read_table("odds_snapshots", schemas.ODDS_SNAPSHOTS).unionByName(source)
+    build.gold_build(spark, wh, source)
     counts = [
         ("land", landed.filter(F.col("written")).count()),
         ("refine", handled.count()),

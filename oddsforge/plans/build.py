@@ -28,6 +28,8 @@ def load_fact_increment(warehouse: Warehouse, staging: DataFrame) -> dict:
     the source scan.
     """
     if warehouse.exists(FACT):
+        # A half-written merge would move the mark past rows that are still missing.
+        warehouse.finish_merges(FACT)
         staging = gold.newer_than(staging, gold.mark_text(warehouse.read_fact(FACT)))
     return warehouse.merge_fact(gold.fct_rows(staging), FACT)
 

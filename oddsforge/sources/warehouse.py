@@ -4,8 +4,8 @@ There is no transactional table format here, so the fact's merge is done the
 way one does it on Parquet: new rows go into partitions of their own load,
 and the few older partitions holding replaced rows are staged and overwritten
 (dynamic partition overwrite).  Untouched partitions are never rewritten.
-One writer at a time; a failed load is repaired by running it again with the
-same load id.
+One writer at a time.  A merge stages everything it is about to write first; if it
+fails while writing, the next merge writes the staged rows again before its own.
 """
 
 from __future__ import annotations
@@ -119,6 +119,7 @@ class Warehouse:
         if not self.exists(name):
             self.replace_fact(new_rows, name)
             return {"inserted": self.read_fact(name).count(), "load_id": 0}
+        self.finish_merges(name)
         if load_id is None:
             load_id = self.next_load_id(name)
         target = self._fact_partitions(name)
@@ -126,7 +127,10 @@ class Warehouse:
             target = target.filter(F.col(LOAD) < replace_loads_below)
         else:
             target = target.filter(F.col(LOAD) != load_id)
-        new = self.spark.read.parquet(self._stage(new_rows, name)).select(*schemas.FACT_COLUMNS)
+        staged = f"{self.root}/_merges/{name}/{uuid.uuid4().hex}"
+        (new_rows.withColumn(PARTITION, times.utc_date("snapshot_time")).withColumn(LOAD, F.lit(load_id).cast("bigint"))
+            .write.parquet(f"{staged}/new"))
+        new = self.spark.read.parquet(f"{staged}/new")
         inserted = new.count()
         if inserted == 0:
             return {"inserted": 0, "load_id": load_id}
@@ -140,48 +144,59 @@ class Warehouse:
             matched_keys = matched.select("snapshot_id").distinct()
             if gold.merge_conflicts(matched_keys, new).limit(1).count() > 0:
                 raise MergeConflict(f"a {name} row matches several different new rows")
-        hit = matched.select(PARTITION, LOAD).distinct().collect()
-        # New rows first, then the replaced rows go: a failure in between is repaired by
-        # running the same load again.
-        (new.withColumn(PARTITION, times.utc_date("snapshot_time"))
-            .withColumn(LOAD, F.lit(load_id).cast("bigint"))
-            .sortWithinPartitions(PARTITION)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
-        if hit:
-            self._remove_keys(name, probe, [(r[0], r[1]) for r in hit])
-        return {"inserted": inserted, "load_id": load_id, "rewritten_partitions": len(hit)}
-
-    def _remove_keys(self, name: str, keys_df: DataFrame, partitions: list) -> None:
-        """Rewrite the given (date, load) partitions without rows whose key is in ``keys_df``."""
-        cond = None
-        for day, load in partitions:
-            day_match = F.col(PARTITION).isNull() if day is None else (F.col(PARTITION) == F.lit(day))
-            c = day_match & (F.col(LOAD) == F.lit(load))
-            cond = c if cond is None else (cond | c)
-        kept = self._fact_partitions(name).filter(cond).join(keys_df, "snapshot_id", "left_anti")
-        staged = self.spark.read.parquet(self._stage(kept.select(*schemas.FACT_COLUMNS, PARTITION, LOAD), name))
-        present = {(r[0], r[1]) for r in staged.select(PARTITION, LOAD).distinct().collect()}
-        if present:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        matched.select(PARTITION, LOAD).distinct().write.parquet(f"{staged}/touched")
+        touched = self.spark.read.parquet(f"{staged}/touched")
+        self._rows_of(name, touched).join(probe, "snapshot_id", "left_anti").write.parquet(f"{staged}/kept")
+        self._publish(name, staged)
+        return {"inserted": inserted, "load_id": load_id, "rewritten_partitions": touched.count()}
+
+    def _rows_of(self, name: str, touched: DataFrame) -> DataFrame:
+        """The fact's rows in the ``touched`` (date, load) partitions."""
+        found = touched.collect()
+        days, loads = ({r[i] for r in found} for i in (0, 1))
+        # The two lists let Spark skip other partitions' files; the join is exact.
+        near = self._fact_partitions(name).filter(
+            F.col(LOAD).isin(loads) & (F.col(PARTITION).isNull() | F.col(PARTITION).isin(days - {None})))
+        part = touched.toDF("day", "load")
+        rows = near.join(part, near[PARTITION].eqNullSafe(part["day"]) & (near[LOAD] == part["load"]), "left_semi")
+        return rows.select(*schemas.FACT_COLUMNS, PARTITION, LOAD)
+
+    def finish_merges(self, name: str = "fct_odds_snapshots") -> int:
+        """Write the staged rows of merges that failed while writing; return how many there were.
+
+        A merge that failed before all its rows were staged has changed nothing and is left alone.
+        """
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = f"{self.root}/_merges/{name}"
+
+        def merges_with(file: str) -> set[str]:
+            pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{file}")
+            found = pattern.getFileSystem(conf).globStatus(pattern) or []
+            return {x.getPath().toString().removesuffix(f"/{file}").rsplit("/", 1)[1] for x in found}
+
+        unfinished = merges_with("kept/_SUCCESS") - merges_with("done/_SUCCESS")
+        for merge in unfinished:
+            self._publish(name, f"{folder}/{merge}")
+        return len(unfinished)
+
+    def _publish(self, name: str, staged: str) -> None:
+        """Write a staged merge into the fact: its new rows, and touched partitions without replaced rows.
+
+        Every step overwrites whole partitions with staged rows, so repeating it is harmless.
+        """
+        new, kept, touched = (self.spark.read.parquet(f"{staged}/{part}") for part in ("new", "kept", "touched"))
+        for rows in (new, kept):
+            (rows.sortWithinPartitions(PARTITION)
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(PARTITION, LOAD).parquet(self.path(name)))
-        for day, load in partitions:
-            if (day, load) not in present:
-                # Every row of this partition was replaced.
-                self._empty_partition(name, day, load)
+        left = {tuple(r) for r in kept.select(PARTITION, LOAD).distinct().collect()}
+        for day, load in {tuple(r) for r in touched.collect()} - left:
+            # Every row of this partition was replaced.
+            self._empty_partition(name, day, load)
+        touched.limit(0).write.parquet(f"{staged}/done")
 
     def _empty_partition(self, name: str, day, load) -> None:
         """Overwrite one (date, load) partition of the fact with no rows."""
         day_text = "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
         (self.spark.createDataFrame([], schemas.FACT).write.mode("overwrite")
             .parquet(f"{self.path(name)}/{PARTITION}={day_text}/{LOAD}={load}"))
-
-    def _stage(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` to a fresh staging folder beside the table and return its path.
-
-        Staging cuts the lineage to the table about to be overwritten and keeps
-        the merge input fixed if a task is retried.
-        """
-        path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from oddsforge.jobs import bronze as bronze_jobs
@@ -83,8 +85,6 @@ def test_refresh_rerun_changes_nothing(spark):
 
 
 def test_silver_fail_mode_stops_before_writing(spark):
-    import pytest
-
     from oddsforge.sources.silver import InvalidBody
 
     from oddsforge import schemas
@@ -116,3 +116,45 @@ def test_merge_empties_a_fully_replaced_partition(spark):
     wh.merge_fact(new)
     got = sorted((r.snapshot_id, r.odds) for r in wh.read_fact().collect())
     assert got == [("k1", 9.0), ("k2", 3.0)]
+
+
+@pytest.mark.parametrize("failing_write", [2, 3, 4])
+def test_a_failed_merge_is_completed_by_the_next_load(spark, monkeypatch, failing_write):
+    prepare(spark)
+    folder = data_dir("odd")
+    odds = tables.odds_snapshots(spark, folder)
+    clean = _warehouse(spark, folder)
+    build.load_fact_increment(clean, odds)
+
+    broken = _warehouse(spark, folder)
+    write, calls = DataFrameWriter.parquet, iter(range(100))
+
+    def fail_once(self, path, *args, **kwargs):
+        # Counts the merge's own writes: three staged tables, then new rows and kept rows.
+        if next(calls) == failing_write:
+            raise OSError("made-up failure")
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(DataFrameWriter, "parquet", fail_once)
+        build.load_fact_increment(broken, odds)
+    build.load_fact_increment(broken, odds)
+    assert as_counter(broken.read_fact().collect()) == as_counter(clean.read_fact().collect())
+
+
+def test_a_refresh_that_failed_after_the_silver_load_is_completed_by_the_next(spark, monkeypatch):
+    prepare(spark)
+    folder = data_dir("odd")
+    args = (tables.captures(spark, folder), tables.bronze_files(spark, folder), tables.processed_files(spark, folder))
+    clean, broken = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    bronze_jobs.refresh(spark, clean, *args)
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(build, "gold_build", fail)
+        bronze_jobs.refresh(spark, broken, *args)
+    bronze_jobs.refresh(spark, broken, *args)
+    facts = [as_counter(Warehouse(spark, f"{root}/gold").read_fact().collect()) for root in (clean, broken)]
+    assert facts[0] and facts[0] == facts[1]
