@@ -1,9 +1,10 @@
 """Chat formatting with any template, and a mask of what the assistant said.
 
 A template is a function from a list of (role, text) turns to one string; it is
-never looked into.  It is rendered for a few turns, then with one turn more, and
-the two outputs are compared: what was added is the new turn's span.  If the
-output so far changed as well, the template rewrites history.
+never looked into.  It is rendered for all turns so far, then with one turn more,
+and the two outputs are compared: what was added is the new turn's span.  If the
+output so far changed as well, other than by a closing string that moved to the
+new end, the template rewrites history.
 """
 
 from __future__ import annotations
@@ -21,9 +22,16 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: Turns before a new one that the template sees, beside the conversation's first.
-CONTEXT_TURNS = 3
-FORMATTED = "turn long, piece string, text_start int, text_stop int, learned boolean, rewrites boolean"
+FORMATTED = "turn long, stays long, piece string, text_start int, text_stop int, learned boolean, rewrites boolean"
+
+
+def each_turn_alone(template: Template) -> Template:
+    """Declare that a template's output is that of every turn alone, one after the other.
+
+    Its conversations are then formatted without holding their turns in memory.
+    """
+    template.each_turn_alone = True
+    return template
 
 
 def escape(text: str) -> str:
@@ -35,6 +43,7 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+@each_turn_alone
 def marked_turns(turns: list[Turn]) -> str:
     """The library's own template: role and text of each turn between control marks."""
     return "".join(f"<|turn|>{escape(role)}<|text|>{escape(text)}<|end|>\n" for role, text in turns)
@@ -53,47 +62,68 @@ class Piece(NamedTuple):
     start: int
     stop: int
     rewrites: bool
+    #: Length of the output before the turn that stays in front of the piece.
+    stays: int
+
+
+def text_span(template: Template, before: list[Turn], turn: Turn, output: str) -> tuple[int, int] | None:
+    """Where the turn's text lies in ``output``, found by rendering two other texts; None if it isn't shown."""
+    probes = [template([*before, (turn[0], x)]) for x in "ab"]
+    if probes[0] == probes[1]:
+        return None
+    head = len(commonprefix(probes))
+    return head, max(head, len(output) - len(commonprefix([x[::-1] for x in probes])))
 
 
 def added_piece(template: Template, before: list[Turn], turn: Turn) -> Piece:
     """Render with and without the turn, and with two other texts in it, and compare."""
-    role, _ = turn
-    old, new = template(before), template([*before, turn])
-    probes = [template([*before, (role, x)]) for x in "ab"]
-    head = len(commonprefix(probes))
-    tail = len(commonprefix([x[::-1] for x in probes]))
-    at = len(commonprefix([old, new])) if not new.startswith(old) else len(old)
-    start = max(head, at)
-    return Piece(new[at:], start - at, max(start, len(new) - tail) - at, at < len(old))
+    old, new = template(before) if before else "", template([*before, turn])
+    same = len(old) if new.startswith(old) else len(commonprefix([old, new]))
+    rewrites = False
+    if same < len(old):
+        # What follows the last text may move to the new end; anything else is history that changed.
+        last = text_span(template, before[:-1], before[-1], old)
+        rewrites = not new[same:].endswith(old[same:]) or (last is not None and same < last[1])
+    start, stop = text_span(template, before, turn, new) or (same, same)
+    stays = min(same, start)
+    return Piece(new[stays:], start - stays, stop - stays, rewrites, stays)
 
 
 def format_turns(chats: DataFrame, template: Template = marked_turns, learned: tuple[str, ...] = ("assistant",)) -> DataFrame:
     """One row per turn, in order: its piece of the formatted conversation and where its text lies in it.
 
-    ``chats`` has ``conv_id, turn, role, text``.  A conversation is its pieces
-    one after the other; ``learned`` marks the texts under the loss mask.
-    Turns are sorted by ``turn``, then role and text, and streamed: however long
-    a conversation is, only its first and last few turns are held in memory.
-    The rows of a conversation stay together in one partition, in order.
+    ``chats`` has ``conv_id, turn, role, text``.  The output up to a turn is the
+    first ``stays`` characters of the output before it, then its piece; where no
+    turn changes what stands before it, a conversation is its pieces one after
+    the other.  ``learned`` marks the texts under the loss mask, each in the
+    output up to its own turn, also if a later turn rewrites it.
+
+    Turns are sorted by ``turn``, then role and text.  The template sees all turns
+    so far, so a conversation is held in memory and its cost grows with the square
+    of its length; with a template declared by :func:`each_turn_alone`, turns are
+    streamed instead.  The rows of a conversation stay together in one partition,
+    in order.
 
     NULL roles and texts read as empty; repeated rows are turns of their own; a
     NULL ``turn`` comes first, and rows with a NULL ``conv_id`` are one
     conversation.  An empty table stays empty; other columns are left out.
     """
+    alone = getattr(template, "each_turn_alone", False)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, first, recent = None, [], []
+        current, before, length = None, [], 0
         for batch in batches:
             out = []
             for key, role, text in zip(batch["key"], batch["role"], batch["text"], strict=True):
                 if key != current:
-                    current, first, recent = key, [], []
-                piece = added_piece(template, first + recent, (role, text))
-                out.append((*piece[:3], role in learned and not piece.rewrites, piece.rewrites))
-                if not first:
-                    first = [(role, text)]
-                else:
-                    recent = [*recent, (role, text)][-CONTEXT_TURNS:]
-            made = pd.DataFrame(out, columns=["piece", "text_start", "text_stop", "learned", "rewrites"])
+                    current, before, length = key, [], 0
+                piece = added_piece(template, before, (role, text))
+                stays = length if alone else piece.stays
+                out.append((stays, *piece[:3], role in learned, piece.rewrites))
+                length = stays + len(piece.added)
+                if not alone:
+                    before.append((role, text))
+            made = pd.DataFrame(out, columns=["stays", "piece", "text_start", "text_stop", "learned", "rewrites"])
             yield pd.concat([batch[["conv_id", "turn"]].reset_index(drop=True), made], axis=1)
 
     turns = chats.select("conv_id", F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key"),

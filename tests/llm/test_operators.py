@@ -171,6 +171,26 @@ def test_rewriting_template_is_detected():
     assert not chat.added_piece(chat.marked_turns, [("user", "hi")], ("assistant", "yes")).rewrites
 
 
+def test_templates_see_all_turns_so_far(spark):
+    def strict(turns):  # numbers turns, insists on alternation, and closes the conversation
+        assert all(r == ("user", "assistant")[i % 2] for i, (r, _) in enumerate(turns))
+        return "".join(f"<{i}>{x}" for i, (_, x) in enumerate(turns)) + "</s>"
+
+    def shortening(turns):  # leaves out the texts of turns far back
+        return "".join(f"[{x if i + 6 > len(turns) else ''}]" for i, (_, x) in enumerate(turns))
+
+    # Made-up turns.
+    said = [(1, i, ("user", "assistant")[i % 2], f"text {i}") for i in range(9)]
+    chats = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
+    for template, rewriting in ((strict, []), (shortening, [5, 6, 7, 8]), (chat.marked_turns, [])):
+        output, turns = "", chat.format_turns(chats, template).collect()
+        for i, t in enumerate(turns):
+            output = output[:t.stays] + t.piece
+            assert output == template([(r, x) for _, _, r, x in said[:i + 1]])
+            assert (t.piece[t.text_start:t.text_stop], t.learned) == (f"text {i}", i % 2 == 1)
+        assert [t.turn for t in turns if t.rewrites] == rewriting
+
+
 def test_main_text_leaves_boilerplate():
     page = ("<html><head><title>t</title></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
             "<article><h1>Head &amp; line</h1><p>First <b>bo</b>ld.<p>Second</p><section class=comments><p>Great post!</p></section>"
