@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from oddsforge.llm.text import lowered_words
 from oddsforge.operators.graph import connected_components
-from oddsforge.session import work_root
+from oddsforge.session import new_run_folder, work_root
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -150,9 +150,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ra
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Documents without an id are kept.
+    Rows are told apart by a number of their own, so repeated ids neither keep
+    copies nor take other texts with them.  A row without an id stays only if
+    no row of its group has one.
     """
-    copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    path = f"{new_run_folder(docs.sparkSession, 'copies')}/rows"
+    # Stored, as numbers could differ if the rows were read anew.
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), "place")
+    copies = groups.filter("place.row != component_id.row").select(F.col("place.row").alias("__row"))
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)
