@@ -8,12 +8,18 @@ back for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsforge.llm import bpe, decontaminate, quality, simhash, substrings
 from oddsforge.llm.jobs import table, vocabulary_path
 from oddsforge.session import new_run_folder
 
 
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` counted anew, for texts that were cut."""
+    return docs.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the word rules and read like the trusted ones."""
     ratios = quality.fit_log_ratios(docs, quality.trusted_keys(table(spark, tables_dir, "labels")))
@@ -27,12 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the text that documents with smaller ids have too."""
-    return substrings.without_repeats(docs)
+    return with_length(substrings.without_repeats(docs))
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of the ``benchmark`` items."""
-    return decontaminate.remove_passages(docs, table(spark, tables_dir, "benchmark"))
+    return with_length(decontaminate.remove_passages(docs, table(spark, tables_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
