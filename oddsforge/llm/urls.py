@@ -21,7 +21,7 @@ MOST_BAD = 0.5
 DEVIATIONS = 1.645
 #: Bounds of a prior's weight, in judged pages.
 LEAST_WEIGHT, MOST_WEIGHT = 2.0, 1000.0
-#: Public suffixes of two labels; any other suffix is the last label.
+#: The public suffixes of two labels that are known by default: a few common ones, not the whole public list.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "co.za")
 
 
@@ -57,13 +57,32 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def domain_and_suffix(host: Column) -> tuple[Column, Column]:
+def domain_and_suffix(host: Column, suffixes: Sequence[str] = LONG_SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and public suffix of a host.
+
+    ``suffixes`` are rules as the public suffix list writes them: the longest that
+    fits decides, ``*`` stands for any label, and ``!`` marks a host that is a
+    domain in spite of such a rule.  Without a rule, the suffix is the last label.
+    """
     labels = F.split(host, r"\.")
-    last_two = F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), ".")
-    long = last_two.isin(*LONG_SUFFIXES)
-    suffix = F.when(long, last_two).otherwise(F.element_at(labels, -1))
-    count = F.least(F.size(labels), F.when(long, 3).otherwise(2))
-    return F.array_join(F.slice(labels, -count, count), "."), suffix
+
+    def last(count: int | Column) -> Column:
+        count = F.least(F.size(labels), F.lit(count) if isinstance(count, int) else count)
+        return F.array_join(F.slice(labels, -count, count), ".")
+
+    by_size: dict[tuple[bool, int], set[str]] = {}
+    for rule in suffixes:
+        by_size.setdefault((rule.startswith("!"), rule.count(".") + 1), set()).add(rule.removeprefix("!"))
+    size = F.lit(1)
+    # Exceptions come last, as they win over every other rule.
+    for (exception, count), rules in sorted(by_size.items(), key=lambda x: x[0]):
+        if count == 1 and not exception:
+            continue
+        fits = last(count).isin(*rules)
+        if any(x.startswith("*.") for x in rules):
+            fits = fits | F.concat(F.lit("*."), last(count - 1)).isin(*rules)
+        size = F.when((F.size(labels) >= count) & fits, count - exception).otherwise(size)
+    return last(size + 1), last(size)
 
 
 def prior_weight(groups: DataFrame, share: Column) -> float:
@@ -79,13 +98,13 @@ def prior_weight(groups: DataFrame, share: Column) -> float:
     return min(MOST_WEIGHT, max(LEAST_WEIGHT, (most - square) / (square - least))) if square > least else MOST_WEIGHT
 
 
-def host_reputation(urls: DataFrame) -> DataFrame:
+def host_reputation(urls: DataFrame, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """One row per host: ``bad_share`` and its lower bound ``least_bad``.
 
     ``urls`` has ``host`` and ``bad`` (true, false, or NULL where nobody judged the page).
     """
     work_root(urls.sparkSession)
-    domain, suffix = domain_and_suffix(F.col("host"))
+    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
     hosts = (urls.groupBy("host").agg(F.count("bad").alias("judged"), F.count_if("bad").alias("bad"))
              .select("host", domain.alias("domain"), suffix.alias("suffix"), "judged", "bad").checkpoint())
     total = hosts.agg(F.sum("bad"), F.sum("judged")).first()
@@ -106,12 +125,15 @@ def host_reputation(urls: DataFrame) -> DataFrame:
                         (F.col("share") - DEVIATIONS * deviation).alias("least_bad"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", bad: str = "bad") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", bad: str = "bad",
+               suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``bad_share`` and ``verdict`` (allow or block) to every page.
 
     The longest fitting rule decides.  Without one, a page is blocked if the
     lower bound of its host's share of bad pages is over ``MOST_BAD``; a host
     that nobody judged is allowed unless its domain or suffix is that bad.
+    ``suffixes`` tells where registered domains begin (:func:`domain_and_suffix`);
+    under a suffix that it lacks, all sites count as one domain.
 
     A NULL url, or one without ``://``, has an empty host and path; such pages
     share a reputation.  Repeated rows are judged alike and count each time; an
@@ -119,7 +141,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", bad: s
     """
     parts = pages.drop("rule", "verdict", "bad_share").withColumns(
         {"host": F.coalesce(host_of(F.col(url)), F.lit("")), "path": F.coalesce(path_of(F.col(url)), F.lit(""))})
-    known = host_reputation(parts.select("host", F.col(bad).alias("bad")))
+    known = host_reputation(parts.select("host", F.col(bad).alias("bad")), suffixes)
     judged = parts.join(known, "host", "left").withColumn("__rule", longest_rule(F.col("host"), F.col("path"), rules))
     by_host = F.when(F.col("least_bad") > MOST_BAD, "block").otherwise("allow")
     return judged.select(*parts.columns, "bad_share", F.col("__rule.rule").alias("rule"),
