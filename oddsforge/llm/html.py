@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 #: Pieces of a page: what is never text, a tag, or text.
 PIECES = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(?P<raw>script|style|title|noscript|template|svg|textarea|select|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
+    r"|<(?P<raw>script|style|title|noscript|textarea|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>|</[^>]*>|(?P<text>[^<]+|<)", re.I | re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -34,6 +34,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins
 #: Tags that hold blocks and are closed explicitly.
 CONTAINERS = frozenset("head body main article section div nav header footer aside form ul ol table figure menu dialog "
                        "blockquote button fieldset details".split())
+#: Tags whose content is never article text, up to their end or that of what they stand in.
+HIDDEN = frozenset("svg select object template".split())
+#: Tags that can't stand in a drawing or a list of options: one that begins there ends it.
+BLOCKS = CONTAINERS - {"button"} | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd pre tr td th address hr".split())
 
 #: Classifier: points for content (above 0) or boilerplate (below 0), by container tag.
 TAG_POINTS = {"article": 8.0, "main": 5.0, "head": -30.0, "nav": -30.0, "menu": -30.0, "footer": -30.0, "aside": -30.0,
@@ -77,6 +81,30 @@ class Reader:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     in_link: bool = False
+    hidden: list[str] = field(default_factory=list)
+
+    def hides(self, name: str, closing: bool, attributes: str) -> bool:
+        """Follow the tags of hidden content; True if this one belongs to it."""
+        opens = not closing and not attributes.endswith("/")
+        if not self.hidden:
+            self.hidden = [name] if opens and name in HIDDEN else []
+            return name in HIDDEN
+        if closing and name in self.hidden:
+            while self.hidden.pop() != name:
+                pass
+            return True
+        if closing:
+            if name in BLOCKS and (name not in CONTAINERS or any(x.tag == name for x in self.open)):
+                self.hidden = []
+            return bool(self.hidden)
+        if name in BLOCKS:
+            while self.hidden and self.hidden[-1] in ("svg", "select"):
+                self.hidden.pop()
+            if not self.hidden:
+                return False
+        if opens and (name in HIDDEN or name in BLOCKS or name == "foreignobject"):
+            self.hidden.append(name)
+        return True
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
@@ -85,6 +113,8 @@ class Reader:
         self.parts, self.linked = [], 0
 
     def tag(self, name: str, closing: bool, attributes: str) -> None:
+        if self.hides(name, closing, attributes):
+            return
         if name == "a":
             self.in_link = not closing
         if name in INLINE:
@@ -113,12 +143,14 @@ def page_blocks(page: str) -> list[Block]:
     reader = Reader()
     for piece in PIECES.finditer(page):
         if piece["text"]:
+            if reader.hidden:
+                continue
             reader.parts.append(piece["text"])
             if reader.in_link:
                 reader.linked += len(piece["text"])
         elif piece["tag"]:
             reader.tag(piece["tag"].lower(), bool(piece["close"]), piece["attributes"])
-        elif piece["raw"] and piece["raw"].lower() == "title":
+        elif piece["raw"] and piece["raw"].lower() == "title" and not reader.hidden:
             reader.end_block()
     reader.end_block()
     return reader.blocks
