@@ -32,11 +32,17 @@ def landing_plan(captures: DataFrame, existing_keys: DataFrame | None = None) ->
     A capture is written when it ranks first on its key and no file exists at
     the key yet (``existing_keys``), so an existing file is never overwritten.
     """
-    planned = with_keys(captures)
-    first = F.col("rank") == 1
+    keyed = captures.withColumn("bronze_key", keys.bronze_key("sport", "captured_at"))
+    # Rows meet by capture, not by key, so the payloads of a busy key stay spread over all tasks.
+    first = (keyed.groupBy("bronze_key").agg(F.min(F.struct("captured_at", "capture_id")).alias("first"))
+             .select("bronze_key", "first.*"))
     if existing_keys is not None:
-        ex = existing_keys.select(F.col("bronze_key").alias("__ek")).distinct().withColumn("__exists", F.lit(True))
-        planned = planned.join(ex, planned["bronze_key"] == ex["__ek"], "left").drop("__ek")
-        first = first & F.col("__exists").isNull()
+        first = first.join(existing_keys.select("bronze_key"), "bronze_key", "left_anti")
+    capture = ["bronze_key", "captured_at", "capture_id"]
+    first = first.select(*[F.col(c).alias(f"__{c}") for c in capture], F.lit(True).alias("__first"))
+    planned = keyed.join(first, [keyed[c].eqNullSafe(first[f"__{c}"]) for c in capture], "left")
+    # A repeated capture lands once.
+    repeat = F.row_number().over(Window.partitionBy(*capture).orderBy("capture_id"))
+    first = F.col("__first").isNotNull() & (repeat == 1)
     games = payload.game_count(payload.parse("payload"))
     return planned.select("capture_id", "bronze_key", first.alias("written"), games.alias("games"), "payload")
