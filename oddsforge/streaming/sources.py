@@ -41,7 +41,8 @@ def table_files(spark: SparkSession, folder: str, name: str = "odds_snapshots",
 
     The table is one file or a folder of part files; new parts are picked up as they arrive.
     """
-    return parquet_folder(spark, f"{folder}/{name}.parquet", name, max_files_per_trigger)
+    # As a pattern, since a stream takes a plain path for a folder even if it is a file.
+    return parquet_folder(spark, f"{folder}/{name}[.]parquet", name, max_files_per_trigger)
 
 
 def parquet_folder(spark: SparkSession, folder: str, name: str = "odds_snapshots",
