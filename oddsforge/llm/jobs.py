@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsforge.llm import bpe, decontaminate, html, language_model, quality, sharding, simhash, substrings, urls
+from oddsforge.llm import bpe, decontaminate, html, jaccard, language_model, quality, sharding, simhash, substrings, urls
 
 #: The vocabulary file in the tokenizer folder that the encoding job uses.
 VOCABULARY = "word_bpe_49k.json"
@@ -96,3 +96,8 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 256) ->
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document by a language model of nine tenths of them."""
     return language_model.score_texts(table(spark, tables_dir, "documents"))
+
+
+def documents_alike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct five-word shingles each document has, and the group it is linked with by them."""
+    return jaccard.similar_texts(table(spark, tables_dir, "documents"))

@@ -19,13 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsforge.llm.hashing import BASE, INVERSE, mixed, powers
+
 MIN_WORDS = 24
 MIN_REPEATS = 3
 #: Words appended at once; the runs found don't depend on it.
 STEP = 65_536
-#: An odd multiplier and its inverse, for hashes of word stretches modulo 2**64.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
 
 
 class Run(NamedTuple):
@@ -36,12 +35,6 @@ class Run(NamedTuple):
     period: int
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
 class Catchers:
     """The catchers of one text of up to ``capacity`` words, given as numbers."""
 
@@ -71,9 +64,7 @@ class Catchers:
         """Append words and compare the suffixes that they end with the catchers' blocks."""
         first, self.end = self.end, self.end + len(words)
         self.words[first:self.end] = words
-        codes = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-        codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(BASE)
-        total = np.cumsum(codes * self.up[first:self.end], dtype=np.uint64)
+        total = np.cumsum(mixed(words.astype(np.uint64) + np.uint64(1)) * self.up[first:self.end], dtype=np.uint64)
         self.sums[first + 1:self.end + 1] = self.sums[first] + total
         self._advance(first)
         size = self.smallest
