@@ -19,21 +19,21 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsforge.llm.hashing import BASE, INVERSE, mixed, powers
 from oddsforge.llm.text import ASCII_LOWER
 from oddsforge.operators.graph import connected_components
-from oddsforge.session import work_root
+from oddsforge.session import new_run_folder, work_root
 
 SHINGLE_WORDS = 5
 #: Per cent of the shingles of two texts that both must have.
 ALIKE = 80
 #: One odd multiplier for each order of the shingles.
-ORDERS = (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xA0761D6478BD642F)
+ORDERS = (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Shingles are counted by their first bits, which tells common from rare ones; the counts have a fixed size.
-COUNT_BITS = 17
+COUNT_BITS = 18
 
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -113,6 +113,12 @@ def meeting_points(texts: DataFrame, levels: np.ndarray, width: int, alike: int)
     return texts.mapInArrow(find, "token long, id long, size long, place long")
 
 
+def both_sides(a: str, b: str) -> list[Column]:
+    """Columns of a pair of texts, which are named with these prefixes."""
+    return [F.col(f"{prefix}{name}").alias(f"{name}_{side}" if name != "id" else side)
+            for side, prefix in (("a", a), ("b", b)) for name in ("id", "size", "place")]
+
+
 def may_be_alike(pairs: DataFrame, alike: int) -> DataFrame:
     """Pairs ``a, b`` that meet under every order, where what follows the first meeting can still make them alike."""
     order = F.col("token").bitwiseAND(3)
@@ -141,24 +147,26 @@ def alike_pairs(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> D
 
 def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
     """Links ``a, b`` that connect all texts that are alike, given as ``id, text``."""
-    points = meeting_points(texts, common_levels(texts, width), width, alike).repartition("token")
-    first = points.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    shared = points.join(first.select("token", "first"), "token").distinct().checkpoint()
-
-    def pair(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.toDF("token", "a", "size_a", "place_a", "group_a").join(b.toDF("token", "b", "size_b", "place_b", "group_b"), "token")
-
-    heads = shared.filter("id = first")
-    near = may_be_alike(pair(heads, shared).filter("a < b"), alike).checkpoint()
+    folder, spark = new_run_folder(texts.sparkSession, "meetings"), texts.sparkSession
+    others = Window.partitionBy("token")
+    met = F.struct("id", "size", "place")
+    (meeting_points(texts, common_levels(texts, width), width, alike)
+     .withColumn("first", F.min(met).over(others)).withColumn("last", F.max("id").over(others))
+     .filter("first.id < last").drop("last").write.parquet(f"{folder}/all"))
+    shared = spark.read.parquet(f"{folder}/all")
+
+    first = shared.filter("id != first.id").select("token", *both_sides("first.", ""))
+    near = may_be_alike(first, alike).checkpoint()
     links = alike_pairs(near, texts, width, alike).checkpoint()
     groups = connected_components(links, [], "a", "b").withColumnRenamed("node", "id")
-    grouped = (shared.drop("first").join(groups, "id", "left")
-               .select("token", "id", "size", "place", F.coalesce("component", "id").alias("component")))
-    apart = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    mixed_groups = grouped.join(apart.select("token"), "token").checkpoint()
-    fits = f"size_a * 100 >= size_b * {alike} AND size_b * 100 >= size_a * {alike}"
-    rest = may_be_alike(pair(mixed_groups, mixed_groups).filter(f"a < b AND group_a != group_b AND {fits}"), alike)
-    rest = rest.join(near, ["a", "b"], "left_anti").checkpoint()
+    (shared.drop("first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+     .withColumn("least", F.min("component").over(others)).withColumn("most", F.max("component").over(others))
+     .filter("least < most").select("token", "id", "size", "place", "component").write.parquet(f"{folder}/apart"))
+    apart = spark.read.parquet(f"{folder}/apart").distinct()
+    sizes = f"x.size * 100 >= y.size * {alike} AND y.size * 100 >= x.size * {alike}"
+    pairs = (apart.alias("x").join(apart.alias("y"), F.expr(
+        f"x.token = y.token AND x.id < y.id AND x.component != y.component AND {sizes}")).select("x.token", *both_sides("x.", "y.")))
+    rest = may_be_alike(pairs, alike).join(near, ["a", "b"], "left_anti").checkpoint()
     return links.unionByName(alike_pairs(rest, texts, width, alike)).checkpoint()
 
 
