@@ -120,12 +120,14 @@ def both_sides(a: str, b: str) -> list[Column]:
 
 
 def may_be_alike(pairs: DataFrame, alike: int) -> DataFrame:
-    """Pairs ``a, b`` that meet under every order, where what follows the first meeting can still make them alike."""
-    order = F.col("token").bitwiseAND(3)
-    met = pairs.groupBy("a", "b", order.alias("order")).agg(*[F.min(x).alias(x) for x in ("size_a", "size_b", "place_a", "place_b")])
+    """Pairs ``a, b`` that meet under every order, early enough that what follows can make them alike.
+
+    The test holds where two texts first meet.  Later meetings may fail it, but then the first has told.
+    """
     most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    return (met.filter(most * (100 + alike) >= (F.col("size_a") + F.col("size_b")) * alike)
-            .groupBy("a", "b").agg(F.count("*").alias("orders")).filter(F.col("orders") == len(ORDERS)).select("a", "b"))
+    orders = F.bit_or(F.expr("shiftleft(1, cast(token & 3 AS int))"))
+    return (pairs.filter(most * (100 + alike) >= (F.col("size_a") + F.col("size_b")) * alike)
+            .groupBy("a", "b").agg(orders.alias("orders")).filter(F.col("orders") == (1 << len(ORDERS)) - 1).select("a", "b"))
 
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> DataFrame:
@@ -149,9 +151,10 @@ def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
     """Links ``a, b`` that connect all texts that are alike, given as ``id, text``."""
     folder, spark = new_run_folder(texts.sparkSession, "meetings"), texts.sparkSession
     others = Window.partitionBy("token")
-    met = F.struct("id", "size", "place")
+    # Taken one by one, as a struct of them would be shuffled with every row.
+    first = [F.first(c).over(others.orderBy("id")).alias(c) for c in ("id", "size", "place")]
     (meeting_points(texts, common_levels(texts, width), width, alike)
-     .withColumn("first", F.min(met).over(others)).withColumn("last", F.max("id").over(others))
+     .select("*", F.struct(*first).alias("first"), F.max("id").over(others).alias("last"))
      .filter("first.id < last").drop("last").write.parquet(f"{folder}/all"))
     shared = spark.read.parquet(f"{folder}/all")
 
@@ -163,9 +166,8 @@ def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
      .withColumn("least", F.min("component").over(others)).withColumn("most", F.max("component").over(others))
      .filter("least < most").select("token", "id", "size", "place", "component").write.parquet(f"{folder}/apart"))
     apart = spark.read.parquet(f"{folder}/apart").distinct()
-    sizes = f"x.size * 100 >= y.size * {alike} AND y.size * 100 >= x.size * {alike}"
-    pairs = (apart.alias("x").join(apart.alias("y"), F.expr(
-        f"x.token = y.token AND x.id < y.id AND x.component != y.component AND {sizes}")).select("x.token", *both_sides("x.", "y.")))
+    pairs = (apart.alias("x").join(apart.alias("y"), F.expr("x.token = y.token AND x.id < y.id AND x.component != y.component"))
+             .select("x.token", *both_sides("x.", "y.")))
     rest = may_be_alike(pairs, alike).join(near, ["a", "b"], "left_anti").checkpoint()
     return links.unionByName(alike_pairs(rest, texts, width, alike)).checkpoint()
 
