@@ -151,15 +151,17 @@ def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
     """Links ``a, b`` that connect all texts that are alike, given as ``id, text``."""
     folder, spark = new_run_folder(texts.sparkSession, "meetings"), texts.sparkSession
     others = Window.partitionBy("token")
-    # Taken one by one, as a struct of them would be shuffled with every row.
-    first = [F.first(c).over(others.orderBy("id")).alias(c) for c in ("id", "size", "place")]
+    # The text with the fewest shingles of its own before this one is the nearest to all others.
+    # Taken column by column, as a struct of them would be shuffled with every row.
+    first = [F.first(c).over(others.orderBy("place", "id")).alias(c) for c in ("id", "size", "place")]
     (meeting_points(texts, common_levels(texts, width), width, alike)
-     .select("*", F.struct(*first).alias("first"), F.max("id").over(others).alias("last"))
-     .filter("first.id < last").drop("last").write.parquet(f"{folder}/all"))
+     .select("*", F.struct(*first).alias("first"), F.min("id").over(others).alias("x"), F.max("id").over(others).alias("y"))
+     .filter("x < y").drop("x", "y").write.parquet(f"{folder}/all"))
     shared = spark.read.parquet(f"{folder}/all")
 
-    first = shared.filter("id != first.id").select("token", *both_sides("first.", ""))
-    near = may_be_alike(first, alike).checkpoint()
+    two = [F.col("first"), F.struct("id", "size", "place")]
+    first = shared.filter("id != first.id").select("token", F.least(*two).alias("x"), F.greatest(*two).alias("y"))
+    near = may_be_alike(first.select("token", *both_sides("x.", "y.")), alike).checkpoint()
     links = alike_pairs(near, texts, width, alike).checkpoint()
     groups = connected_components(links, [], "a", "b").withColumnRenamed("node", "id")
     (shared.drop("first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
