@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from oddsforge import schemas
+from oddsforge.functions import keys
 from oddsforge.plans import bronze, build, capture
 from oddsforge.session import new_run_folder, prepare
 from oddsforge.sources import bronze as bronze_io
@@ -95,6 +96,27 @@ def silver_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.refine(tables.bronze_files(spark, tables_dir), tables.processed_files(spark, tables_dir))
 
 
+def replay_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine every raw capture anew; its rows replace those the source table has of it."""
+    prepare(spark)
+    store = SilverStore(spark, f"{new_run_folder(spark, 'replay_bronze')}/silver")
+    store.take_over(tables.odds_snapshots(spark, tables_dir))
+    store.replay(tables.bronze_files(spark, tables_dir))
+    return store.rows()
+
+
+def silver_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine the captures of all listed silver files once more; return what became of each."""
+    prepare(spark)
+    store = SilverStore(spark, f"{new_run_folder(spark, 'silver_reprocess')}/silver")
+    listed = tables.processed_files(spark, tables_dir).select("silver_key")
+    files = tables.bronze_files(spark, tables_dir)
+    again = bronze.layout_files(files).withColumn("silver_key", keys.silver_key("bronze_key")).join(listed, "silver_key", "left_semi")
+    handled = store.replay(again)
+    return (listed.join(handled.select("silver_key", "bronze_key", "status", "row_count"), "silver_key", "left")
+            .select("silver_key", "bronze_key", F.coalesce("status", F.lit("no_source")).alias("status"), "row_count"))
+
+
 def refresh(spark: SparkSession, root: str, captures: DataFrame, listed_files: DataFrame,
             listed_silver_keys: DataFrame) -> DataFrame:
     """One scheduled refresh over the folder ``root`` (bronze/, silver/, gold/).

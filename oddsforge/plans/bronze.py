@@ -109,34 +109,23 @@ def quarantined(files: DataFrame) -> DataFrame:
             .select("bronze_key", keys.snapshot_id("bronze_key").alias("snapshot_time"), "size_bytes"))
 
 
-def outcome_counts(flat: DataFrame) -> DataFrame:
-    return flat.groupBy("bronze_key").agg(F.count(F.lit(1)).alias("outcome_rows"))
-
-
 def snapshot_profile(files: DataFrame) -> DataFrame:
     """Per valid layout file: games in the root, the first game as JSON, outcome rows it yields."""
-    chk = checked(files).filter(F.col("valid"))
-    counts = outcome_counts(flatten_checked(chk))
     games = payload.game_count("root")
-    prof = chk.select(
-        "bronze_key", games.alias("games"),
-        F.when(games > 0, payload.first_game("root")).alias("first_game"))
-    return (prof.join(counts, "bronze_key", "left")
-            .select("bronze_key", "games", "first_game",
-                    F.coalesce(F.col("outcome_rows"), F.lit(0)).cast("bigint").alias("outcome_rows")))
+    return checked(files).filter(F.col("valid")).select(
+        "bronze_key", games.alias("games"), F.when(games > 0, payload.first_game("root")).alias("first_game"),
+        payload.outcome_count("root").alias("outcome_rows"))
 
 
 def empty_snapshot_files(files: DataFrame) -> DataFrame:
     """Layout files that yield no outcome rows, with the first matching reason."""
-    chk = checked(files)
-    counts = outcome_counts(flatten_checked(chk))
     root_list = payload.as_list("root")
     has_object = F.coalesce(F.size(payload.objects("root")) > 0, F.lit(False)) | payload.is_object("root")
     reason = (F.when(~F.col("valid"), F.lit("invalid_json"))
               .when(F.coalesce(F.size(root_list) == 0, F.lit(False)), F.lit("empty_array"))
               .when(~has_object, F.lit("no_games"))
               .otherwise(F.lit("no_outcomes")))
-    return (chk.join(counts, "bronze_key", "left_anti")
+    return (checked(files).filter(~F.col("valid") | (payload.outcome_count("root") == 0))
             .select("bronze_key", keys.snapshot_id("bronze_key").alias("snapshot_time"), reason.alias("reason")))
 
 
