@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsforge.plans import approx, gold, history, lines, market, models, quality, series, teams
+from oddsforge.plans import approx, betting, gold, history, lines, market, models, quality, series, teams
 from oddsforge.session import prepare
 from oddsforge.sources import tables
 
@@ -37,6 +37,11 @@ def outcome_team_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.outcome_team_mismatch(_odds(spark, tables_dir))
 
 
+def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.layer_reconciliation(tables.bronze_files(spark, tables_dir), _odds(spark, tables_dir),
+                                        tables.fct_odds_snapshots(spark, tables_dir))
+
+
 # -- conformed and deduplicated silver -------------------------------------
 
 def silver_conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,3 +220,13 @@ def fact_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.closing_line_value(_odds(spark, tables_dir))
+
+
+# -- betting ---------------------------------------------------------------
+
+def bookmaker_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return betting.bookmaker_latency(_odds(spark, tables_dir))
+
+
+def value_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return betting.value_bets(_odds(spark, tables_dir))

@@ -44,6 +44,11 @@ def flatten_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.quarantined(_files(spark, tables_dir))
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return bronze.quarantine_report(tables.load_run_files(spark, tables_dir))
+
+
 def snapshot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.snapshot_profile(_files(spark, tables_dir))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from oddsforge import schemas
 from oddsforge.functions import keys, payload, times
+from oddsforge.functions.json_text import json_fault
 from oddsforge.operators.ranking import sequence_number
 
 # Columns of a flattened silver row with the file it came from.
@@ -109,6 +110,13 @@ def quarantined(files: DataFrame) -> DataFrame:
             .select("bronze_key", keys.snapshot_id("bronze_key").alias("snapshot_time"), "size_bytes"))
 
 
+def quarantine_report(reads: DataFrame) -> DataFrame:
+    """Each time a load run read a layout file that is not one JSON document: its size, and what is wrong with it."""
+    bad = checked(reads).filter(~F.col("valid")).withColumn("reason", json_fault("payload"))
+    return bad.filter(F.col("reason").isNotNull()).select(
+        "run_id", "bronze_key", "read_at", F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint").alias("size_bytes"), "reason")
+
+
 def snapshot_profile(files: DataFrame) -> DataFrame:
     """Per valid layout file: games in the root, the first game as JSON, outcome rows it yields."""
     games = payload.game_count("root")

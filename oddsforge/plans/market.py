@@ -50,16 +50,20 @@ def consensus_price(odds: DataFrame) -> DataFrame:
     ).withColumn("spread", F.col("max_odds") - F.col("min_odds"))
 
 
+def game_starts(odds: DataFrame) -> DataFrame:
+    """The ``start`` of every game by its latest schedule, NULL if that is not a valid time."""
+    return value_per_capture(odds, "game_id", "commence_time").groupBy("game_id").agg(
+        times.commence_ts(F.max_by("commence_time", "snapshot_ts")).alias("start"))
+
+
 def market_convergence(odds: DataFrame) -> DataFrame:
     """Mean distance of the consensus probability from its closing value, per market and whole hours to the start.
 
     A game starts when its latest schedule says; games without a valid start are
     left out.  An outcome's close is its last capture before the start.
     """
-    schedule = value_per_capture(odds, "game_id", "commence_time").groupBy("game_id").agg(
-        times.commence_ts(F.max_by("commence_time", "snapshot_ts")).alias("start"))
     consensus = L.quotes(odds).groupBy(*POINT).agg(F.median(1.0 / F.col("odds")).alias("consensus"))
-    points = consensus.join(schedule, "game_id").filter("snapshot_ts < start")
+    points = consensus.join(game_starts(odds), "game_id").filter("snapshot_ts < start")
     outcome = ["game_id", "market_key", "team"]
     closes = points.groupBy(*outcome).agg(F.max("snapshot_ts").alias("closed_at"),
                                           F.max_by("consensus", "snapshot_ts").alias("close"))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from oddsforge import schemas
-from oddsforge.functions import times
+from oddsforge.functions import keys, times
 from oddsforge.operators.ranking import is_finite
 from oddsforge.operators.sizing import stored_and_sized
+from oddsforge.plans import bronze
 
 # The model assertions: (model, column, test), in report order.
 GOLD_ASSERTIONS = (
@@ -203,3 +205,30 @@ def team_name_variants(odds: DataFrame, broadcast_rows: int = 1_000_000) -> Data
               .groupBy("sport_key", "norm").agg(F.count(F.lit(1)).alias("rows")))
     cond = [groups["sport_key"].eqNullSafe(counts["sport_key"]), groups["norm"] == counts["norm"]]
     return groups.join(counts, cond).select(groups["sport_key"], groups["norm"], "variants", "rows")
+
+
+#: Layers in the order that lines pass through them, each with a bit of its own.
+LAYERS = {"bronze": 1, "source": 2, "fact": 4}
+
+
+def layer_reconciliation(files: DataFrame, odds: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per capture date: distinct lines in the raw files, the source table and the fact, and those another layer lacks.
+
+    Every line is shuffled once, by its key, with the layers and dates it was
+    found in.  A line lacks in a layer if that has its key on no date.
+    """
+    day = times.utc_date(times.capture_ts("snapshot_time")).alias("day")
+    key = keys.line_key().alias("key")
+    layers = {"bronze": bronze.flatten(files).select(key, day), "source": odds.select(key, day),
+              "fact": fact.select(F.col("snapshot_id").alias("key"), times.utc_date("snapshot_time").alias("day"))}
+    found = reduce(DataFrame.unionByName, [rows.withColumn("layer", F.lit(LAYERS[name])) for name, rows in layers.items()])
+    lines = (found.groupBy("key").agg(F.collect_set(F.struct("day", "layer")).alias("places"), F.bit_or("layer").alias("layers"))
+             .select("layers", F.inline("places")))
+
+    def count(name: str, lacking: str | None = None) -> Column:
+        there = F.col("layer") == LAYERS[name]
+        return F.count_if(there & (F.col("layers").bitwiseAND(LAYERS[lacking]) == 0) if lacking else there)
+
+    return lines.groupBy(F.col("day").alias("date_day")).agg(
+        *[count(name).alias(f"{name}_lines") for name in LAYERS],
+        *[count(a, b).alias(f"{a}_not_in_{b}") for a, b in (("bronze", "source"), ("source", "fact"), ("fact", "source"))])

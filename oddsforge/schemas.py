@@ -42,6 +42,10 @@ CAPTURES = _s(
     ("captured_at", TimestampType()), ("payload", StringType()),
 )
 
+LOAD_RUN_FILES = _s(
+    ("run_id", LongType()), ("bronze_key", StringType()), ("read_at", TimestampType()), ("payload", StringType()),
+)
+
 PROCESSED_FILES = _s(
     ("silver_key", StringType()), ("written_at", TimestampType()), ("size_bytes", LongType()),
 )
@@ -74,4 +78,5 @@ TABLES = {
     "bronze_files": BRONZE_FILES,
     "captures": CAPTURES,
     "processed_files": PROCESSED_FILES,
+    "load_run_files": LOAD_RUN_FILES,
 }

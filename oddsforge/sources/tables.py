@@ -35,3 +35,7 @@ def captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def processed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "processed_files")
+
+
+def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "load_run_files")
