@@ -21,8 +21,11 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Most words and fragments a worker remembers before it starts over.
-REMEMBERED = 400_000
+#: Bytes of words or fragments, with their ids, that a worker remembers before it starts over.
+REMEMBERED = 24_000_000
+
+#: Longer words and fragments aren't remembered.
+LONG = 64
 
 #: Stands for a pair without a merge; sorts behind every real one.
 NO_MERGE = (1 << 60, 0)
@@ -44,6 +47,23 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class Remembered(dict):
+    """Ids by word or fragment, all forgotten when they take too much memory."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.held = 0
+
+    def keep(self, key: str | tuple[bytes, bool], ids: bytes) -> bytes:
+        # Python objects take about 200 bytes beside the text and the ids.
+        self.held += 200 + 2 * len(ids)
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = 0
+        self[key] = ids
+        return ids
+
+
 class WordEncoder:
     """Encoder for tokenizer files with lower-cased words, byte letters and an end-of-word mark."""
 
@@ -65,8 +85,7 @@ class WordEncoder:
             self.merges[self.vocab[left], self.vocab[right]] = (rank, self.vocab[left + right])
         self.tokens = {i: t for t, i in self.vocab.items()} | {i: t for t, i in self.special.items()}
         self.joined = self._joined_pairs()
-        self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[bytes, bool], bytes] = {}
+        self.words, self.fragments = Remembered(), Remembered()
 
     def _joined_pairs(self) -> set[bytes]:
         """Every pair of neighbouring bytes inside some vocabulary token."""
@@ -126,9 +145,9 @@ class WordEncoder:
         for start, stop in zip(cuts, cuts[1:], strict=False):
             key = (raw[start:stop], stop == len(raw))
             if (ids := self.fragments.get(key)) is None:
-                if len(self.fragments) >= REMEMBERED:
-                    self.fragments.clear()
-                ids = self.fragments[key] = self._merge(*key)
+                ids = self._merge(*key)
+                if len(key[0]) < LONG:
+                    self.fragments.keep(key, ids)
             parts.append(ids)
         return b"".join(parts)
 
@@ -144,11 +163,9 @@ class WordEncoder:
             for word in self.pattern.findall(plain):
                 ids = self.words.get(word)
                 if ids is None:
-                    if len(self.words) >= REMEMBERED:
-                        self.words.clear()
                     ids = self._word(word)
-                    if len(word) < 64:
-                        self.words[word] = ids
+                    if len(word) < LONG:
+                        self.words.keep(word, ids)
                 out.append(ids)
         return b"".join(out)
 
@@ -163,7 +180,7 @@ def encoder(spec: str) -> WordEncoder:
 
 
 class Tokenizer:
-    """Column functions that encode and decode with one tokenizer file.
+    """A column function that encodes and decodes with one tokenizer file.
 
     The file is read once where the job starts and sent to the executors (a
     tokenizer file has a fixed size of a few MB), so they need no copy of it.
@@ -173,27 +190,23 @@ class Tokenizer:
         with open(path, encoding="utf-8") as file:
             spec = spark.sparkContext.broadcast(file.read())
 
-        @F.pandas_udf("binary")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            run = encoder(spec.value).encode
+        @F.pandas_udf("token_ids binary, decoded string")
+        def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            known = encoder(spec.value)
             for texts in batches:
-                yield pd.Series([run(x) for x in texts], dtype=object)
-
-        @F.pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            run = encoder(spec.value).decode
-            for ids in batches:
-                yield pd.Series([run(x) for x in ids], dtype=object)
+                ids = [known.encode(x) for x in texts]
+                yield pd.DataFrame({"token_ids": ids, "decoded": [known.decode(x) for x in ids]}, dtype=object)
 
-        self._encode, self._decode = encode, decode
+        self._code = code
 
-    def encode(self, text: Column | str) -> Column:
-        """Ids of ``text`` as packed little-endian unsigned 32-bit integers (binary)."""
-        return self._encode(text)
+    def code(self, text: Column | str) -> Column:
+        """A struct of ``token_ids``, packed little-endian unsigned 32-bit integers, and ``decoded``.
 
-    def decode(self, ids: Column | str) -> Column:
-        """Text of packed ids: the tokens with their word-end marks, joined by spaces."""
-        return self._decode(ids)
+        The latter is what the ids stand for: the tokens with their word-end
+        marks, joined by spaces.  Both come from one function, so that a task
+        holds one encoder.
+        """
+        return self._code(text)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -205,4 +218,5 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     ``token_ids`` or ``decoded`` are replaced.
     """
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
-    return docs.withColumn("token_ids", tokenizer.encode(text)).withColumn("decoded", tokenizer.decode("token_ids"))
+    kept = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+    return docs.select(*kept, tokenizer.code(text).alias("__coded")).select(*kept, "__coded.*")

@@ -149,17 +149,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ra
     return prints.join(named, "bits").select(F.col("key").alias(key), "bits", "component_id")
 
 
-def keep_first_copies(docs: DataFrame) -> DataFrame:
+def keep_first_copies(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """``docs`` with exactly one row of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Rows are told apart by a number of their own, so repeated ids neither keep
-    copies nor take other texts with them.  A row without an id stays only if
-    no row of its group has one.
+    ``row`` tells rows apart, such as their place in the files that ``docs`` is
+    read from; without it they are numbered and stored with their number.  So
+    repeated ids neither keep copies nor take other texts with them.  A row
+    without an id stays only if no row of its group has one.
     """
-    path = f"{new_run_folder(docs.sparkSession, 'copies')}/rows"
-    # Stored, as numbers could differ if the rows were read anew.
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
+    if row is None:
+        path = f"{new_run_folder(docs.sparkSession, 'copies')}/rows"
+        # Stored, as numbers could differ if the rows were read anew.
+        docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+        rows = docs.sparkSession.read.parquet(path)
+    else:
+        rows = docs.select("*", row.alias("__row"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
     groups = near_duplicates(rows.select(place.alias("place"), "text"), "place")
     copies = groups.filter("place.row != component_id.row").select(F.col("place.row").alias("__row"))
