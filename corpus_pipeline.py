@@ -7,7 +7,8 @@ back for the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsforge.llm import bpe, decontaminate, quality, simhash, substrings
@@ -26,9 +27,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return quality.quality(docs, ratios).filter("quality.kept").select(docs.columns)
 
 
+def place_in_files(docs: DataFrame) -> Column | None:
+    """What tells the rows of a stored table apart; None for rows that don't come from files."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    try:
+        docs.select(place)
+    except AnalysisException:
+        return None
+    return place
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return simhash.keep_first_copies(docs)
+    return simhash.keep_first_copies(docs, place_in_files(docs))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
