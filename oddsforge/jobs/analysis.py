@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsforge.plans import approx, betting, gold, history, lines, market, models, quality, series, teams
-from oddsforge.session import prepare
+from oddsforge.session import new_run_folder, prepare
 from oddsforge.sources import tables
+from oddsforge.sources.team_history import TeamHistoryStore
 
 
 def _odds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +76,15 @@ def team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.team_history(_odds(spark, tables_dir))
 
 
+def team_history_incremental(spark: SparkSession, tables_dir: str, loads: int = 3) -> DataFrame:
+    """The team history, stored and brought up to date load by load; a load holds captures of the whole span."""
+    odds = _odds(spark, tables_dir)
+    store = TeamHistoryStore(spark, new_run_folder(spark, "team_history_incremental"))
+    for i in range(loads):
+        store.load(odds.filter(F.pmod(F.crc32("snapshot_time"), F.lit(loads)) == i))
+    return store.history()
+
+
 def lines_with_team_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.lines_with_team_as_of(_odds(spark, tables_dir))
 

@@ -61,10 +61,10 @@ class Teams:
     versions: DataFrame
 
 
-def find_teams(odds: DataFrame) -> Teams:
-    """Teams of all lines; a team's name at a capture is the smallest it is shown under then."""
-    work_root(odds.sparkSession)
-    shown = names_shown(odds).checkpoint()
+def find_teams(shown: DataFrame) -> Teams:
+    """Teams behind names as :func:`names_shown` gives them; a team's name at a capture is the smallest it is shown under then."""
+    work_root(shown.sparkSession)
+    shown = shown.checkpoint()
     members = linked_names(shown)
     per_capture = (shown.join(members, ["sport", "name"]).groupBy("sport", "team", "snapshot_ts")
                    .agg(F.min("name").alias("name")).checkpoint())
@@ -73,11 +73,16 @@ def find_teams(odds: DataFrame) -> Teams:
     return Teams(shown, members, per_capture, versions.join(ids, ["sport", "team"]).checkpoint())
 
 
+def history_columns(versions: DataFrame) -> DataFrame:
+    """Team versions as readers see them."""
+    sport = F.when(F.col("sport") != "", F.expr("substring(sport, 2)"))
+    return versions.select(sport.alias("sport_key"), "team_id", F.col("name").alias("team_name"),
+                           "valid_from", "valid_to", "is_current")
+
+
 def team_history(odds: DataFrame) -> DataFrame:
     """Type 2 history of every team's name; ``team_id`` is the first name the team was shown under."""
-    sport = F.when(F.col("sport") != "", F.expr("substring(sport, 2)"))
-    return find_teams(odds).versions.select(sport.alias("sport_key"), "team_id", F.col("name").alias("team_name"),
-                                            "valid_from", "valid_to", "is_current")
+    return history_columns(find_teams(names_shown(odds)).versions)
 
 
 def lines_with_team_as_of(odds: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def lines_with_team_as_of(odds: DataFrame) -> DataFrame:
     equality join per slot.  A slot without a name, or a line without a valid
     capture time, gets NULLs.
     """
-    teams = find_teams(odds)
+    teams = find_teams(names_shown(odds))
     starts = teams.versions.select("sport", "team", F.col("valid_from").alias("snapshot_ts"),
                                    F.struct("team_id", F.col("name").alias("name_as_of"), "valid_from").alias("started"))
     captures = teams.per_capture.join(starts, ["sport", "team", "snapshot_ts"], "left")
