@@ -35,6 +35,9 @@ ORDERS = (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Shingles are counted by their first bits, which tells common from rare ones; the counts have a fixed size.
 COUNT_BITS = 18
 
+#: Texts to compare are looked up by the remainder of their id first; at most so many are broadcast.
+REMAINDERS = 1 << 20
+
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -55,8 +58,8 @@ def word_hashes(text: str | None) -> np.ndarray:
     return mixed((sums[stops] - sums[starts]) * down[starts])
 
 
-def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted hashes of the distinct shingles; a text of fewer words is one shingle, one without words has none."""
+def all_shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of every shingle; a text of fewer words is one shingle, one without words has none."""
     words = word_hashes(text)
     if not len(words):
         return words
@@ -64,7 +67,13 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         total = total * np.uint64(BASE) + words[i:len(words) - width + 1 + i]
-    return np.unique(mixed(total))
+    return mixed(total)
+
+
+def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted hashes of the distinct shingles."""
+    found = np.sort(all_shingles(text, width))
+    return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
 def common_levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -73,7 +82,7 @@ def common_levels(texts: DataFrame, width: int) -> np.ndarray:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                found = (shingles(text.as_py(), width) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+                found = (all_shingles(text.as_py(), width) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
                 np.add.at(total, found, 1)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bits", "n"])
@@ -88,8 +97,8 @@ def prefixes(tokens: np.ndarray, levels: np.ndarray, alike: int) -> np.ndarray:
     """The shingles, under each order, of which one is in every set that is alike; one row per order."""
     size = len(tokens) - (alike * len(tokens) + 99) // 100 + 1
     level = levels[(tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(58)
-    ranks = [np.sort(level | (mixed(tokens, odd) >> np.uint64(8) << np.uint64(2)) | np.uint64(i)) for i, odd in enumerate(ORDERS)]
-    return np.stack([x[:size] for x in ranks])
+    ranks = [level | (mixed(tokens, odd) >> np.uint64(8) << np.uint64(2)) | np.uint64(i) for i, odd in enumerate(ORDERS)]
+    return np.stack([np.sort(np.partition(x, size - 1)[:size]) for x in ranks])
 
 
 def meeting_points(texts: DataFrame, levels: np.ndarray, width: int, alike: int) -> DataFrame:
@@ -142,7 +151,10 @@ def alike_pairs(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> D
         return pd.Series(out, dtype=bool)
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = texts.join(asked, "id", "left_semi").dropDuplicates(["id"])
+    # Most other texts are left out before any is shuffled, by a table of remainders that has a fixed size.
+    remainder = F.pmod("id", F.lit(REMAINDERS)).alias("remainder")
+    near = texts.withColumn("remainder", remainder).join(F.broadcast(asked.select(remainder).distinct()), "remainder", "left_semi")
+    needed = near.select("id", "text").join(asked, "id", "left_semi").dropDuplicates(["id"])
     return (pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
             .filter(compare("text_a", "text_b")).select("a", "b"))
 
@@ -151,12 +163,14 @@ def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
     """Links ``a, b`` that connect all texts that are alike, given as ``id, text``."""
     folder, spark = new_run_folder(texts.sparkSession, "meetings"), texts.sparkSession
     others = Window.partitionBy("token")
+    in_order = others.orderBy("place", "id")
     # The text with the fewest shingles of its own before this one is the nearest to all others.
     # Taken column by column, as a struct of them would be shuffled with every row.
-    first = [F.first(c).over(others.orderBy("place", "id")).alias(c) for c in ("id", "size", "place")]
+    first = [F.first(c).over(in_order).alias(c) for c in ("id", "size", "place")]
     (meeting_points(texts, common_levels(texts, width), width, alike)
-     .select("*", F.struct(*first).alias("first"), F.min("id").over(others).alias("x"), F.max("id").over(others).alias("y"))
-     .filter("x < y").drop("x", "y").write.parquet(f"{folder}/all"))
+     .select("*", F.struct(*first).alias("first"), F.lag("id").over(in_order).alias("before"))
+     .filter("before IS NULL OR before != id").drop("before")
+     .withColumn("texts", F.count("*").over(others)).filter("texts > 1").drop("texts").write.parquet(f"{folder}/all"))
     shared = spark.read.parquet(f"{folder}/all")
 
     two = [F.col("first"), F.struct("id", "size", "place")]
@@ -167,7 +181,7 @@ def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
     (shared.drop("first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
      .withColumn("least", F.min("component").over(others)).withColumn("most", F.max("component").over(others))
      .filter("least < most").select("token", "id", "size", "place", "component").write.parquet(f"{folder}/apart"))
-    apart = spark.read.parquet(f"{folder}/apart").distinct()
+    apart = spark.read.parquet(f"{folder}/apart")
     pairs = (apart.alias("x").join(apart.alias("y"), F.expr("x.token = y.token AND x.id < y.id AND x.component != y.component"))
              .select("x.token", *both_sides("x.", "y.")))
     rest = may_be_alike(pairs, alike).join(near, ["a", "b"], "left_anti").checkpoint()
