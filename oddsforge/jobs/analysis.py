@@ -241,3 +241,11 @@ def bookmaker_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return betting.value_bets(_odds(spark, tables_dir))
+
+
+def market_suspensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return betting.market_suspensions(_odds(spark, tables_dir))
+
+
+def bookmaker_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return betting.bookmaker_portfolio(_odds(spark, tables_dir))

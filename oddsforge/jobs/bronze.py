@@ -57,6 +57,10 @@ def empty_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.empty_snapshot_files(_files(spark, tables_dir))
 
 
+def feed_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.feed_schema_history(_files(spark, tables_dir))
+
+
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.duplicate_payloads(_files(spark, tables_dir))
 

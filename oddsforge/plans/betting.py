@@ -25,7 +25,7 @@ def bookmaker_latency(odds: DataFrame) -> DataFrame:
     row per capture, so no task gets more rows than there were captures.
     """
     series = list(keys.SERIES)
-    quotes = previous_row(L.quotes(odds).select(*series, "snapshot_ts", "odds"), series, "snapshot_ts", ["odds"], "before")
+    quotes = previous_row(L.prices(odds), series, "snapshot_ts", ["odds"], "before")
     way = F.signum(F.col("odds") - F.col("before.odds")).cast("int")
     moves = quotes.select(*series, "snapshot_ts", F.when(way != 0, F.struct("bookmaker_key", way.alias("way"))).alias("move"))
     captures = moves.groupBy(*OUTCOME, "snapshot_ts").agg(F.collect_list("move").alias("moves"))
@@ -66,3 +66,55 @@ def value_bets(odds: DataFrame, min_bookmakers: int = 3) -> DataFrame:
     return (quotes.withColumn("edge", F.col("odds") * F.col("market_prob") - 1).filter(F.col("edge") > LEAST_EDGE)
             .select("game_id", "bookmaker_key", "market_key", "team", "snapshot_ts", "odds", "market_prob", "edge",
                     (F.col("odds") * F.col("close") - 1).alias("closing_edge")))
+
+
+def market_suspensions(odds: DataFrame) -> DataFrame:
+    """Stretches of a game's captures in which a bookmaker that had quoted a market before did not.
+
+    ``missed`` counts the captures, ``closed_together`` the bookmakers that
+    took the same market down at the same capture.  Windows hold one row per
+    capture of a game, whatever the number of its quotes.
+    """
+    offer = ["game_id", "bookmaker_key", "market_key"]
+    quoted = L.prices(odds).select(*offer, "snapshot_ts").distinct()
+    game = Window.partitionBy("game_id")
+    captures = quoted.select("game_id", "snapshot_ts").distinct().select(
+        "*", F.row_number().over(game.orderBy("snapshot_ts")).alias("number"),
+        F.lead("snapshot_ts").over(game.orderBy("snapshot_ts")).alias("closed_ts"), F.count("*").over(game).alias("captures"))
+    again = F.lead(F.struct("snapshot_ts", "number")).over(Window.partitionBy(*offer).orderBy("number"))
+    missed = F.coalesce(F.col("again.number") - 1, "captures") - F.col("number")
+    return (quoted.join(captures, ["game_id", "snapshot_ts"]).withColumn("again", again).withColumn("missed", missed)
+            .filter("missed > 0")
+            .select(*offer, "closed_ts", F.col("snapshot_ts").alias("last_open_ts"),
+                    F.col("again.snapshot_ts").alias("reopened_ts"), "missed",
+                    F.count("*").over(Window.partitionBy("game_id", "market_key", "closed_ts")).alias("closed_together")))
+
+
+def bookmaker_portfolio(odds: DataFrame) -> DataFrame:
+    """The order in which to open accounts, so that each further bookmaker adds most to the prices to be had.
+
+    The score of a set of bookmakers is the mean, over outcomes and captures, of
+    its best price over the market's best, or 0 where it has none.  Prices are
+    gathered and stored once; each step then adds up what every bookmaker would
+    gain, and only those sums, one per bookmaker, reach the driver.
+    """
+    points = (L.prices(odds).groupBy(*OUTCOME, "snapshot_ts")
+              .agg(F.max("odds").alias("best"), F.collect_list(F.struct("bookmaker_key", "odds")).alias("quotes"))
+              .select(F.transform("quotes", lambda q: F.struct(q.bookmaker_key.alias("bookmaker_key"),
+                                                               (q.odds / F.col("best")).alias("share"))).alias("quotes"))
+              .checkpoint())
+    total, score, order = points.count(), 0.0, []
+    while True:
+        chosen = [bookmaker for _, bookmaker, _ in order]
+        shares = F.transform(F.filter("quotes", lambda q: q.bookmaker_key.isin(chosen)), lambda q: q.share)
+        had = F.coalesce(F.array_max(shares), F.lit(0.0))
+        gains = (points.select(had.alias("had"), F.inline("quotes")).filter(~F.col("bookmaker_key").isin(chosen))
+                 .groupBy("bookmaker_key").agg(F.sum(F.greatest(F.col("share") - F.col("had"), F.lit(0.0))).alias("gain"))
+                 .collect())
+        if not gains:
+            return odds.sparkSession.createDataFrame(order, "rank bigint, bookmaker_key string, score double")
+        most = max(row.gain for row in gains)
+        # Scores this close count as equal.
+        best = min((row for row in gains if (most - row.gain) / total <= 1e-9), key=lambda row: row.bookmaker_key.encode())
+        score += best.gain / total
+        order.append((len(order) + 1, best.bookmaker_key, score))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from oddsforge import schemas
 from oddsforge.functions import keys, payload, times
+from oddsforge.functions.json_paths import json_paths
 from oddsforge.functions.json_text import json_fault
 from oddsforge.operators.ranking import sequence_number
 
@@ -157,3 +158,18 @@ def arrival_lag(files: DataFrame, late_seconds: int = 86_400) -> DataFrame:
     lag = F.floor((F.unix_micros("modified_at") - F.unix_micros("capture_ts")) / F.lit(1_000_000)).cast("bigint")
     return rows.select("bronze_key", "capture_ts", "modified_at", lag.alias("lag_seconds")) \
         .withColumn("late", F.col("lag_seconds") > late_seconds)
+
+
+def feed_schema_history(files: DataFrame) -> DataFrame:
+    """Per sport, the paths and JSON types in its valid layout files: how often, in how many files, since and until when.
+
+    A file is counted where it is read, so only one row per file, path and type
+    reaches the aggregation.  Capture times that are not valid are passed over.
+    """
+    found = (checked(files).filter(F.col("valid"))
+             .select(keys.key_segment("bronze_key", 3).alias("sport"),
+                     times.capture_ts(keys.snapshot_id("bronze_key")).alias("ts"), json_paths("payload").alias("paths"))
+             .select("sport", "ts", F.inline("paths")))
+    return found.groupBy("sport", "path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"), F.count("*").alias("files"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

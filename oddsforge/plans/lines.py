@@ -3,7 +3,8 @@
 * conformed silver parses both time columns and changes nothing else;
 * deduplicated silver keeps one row per grain, the highest price winning;
 * *lines* are deduplicated rows with a valid capture time, with ``snapshot_ts``;
-* *quotes* are lines with all four series keys present and a finite price above 1.0.
+* *quotes* are lines with all four series keys present and a finite price above 1.0;
+* *prices* are quotes without the descriptive columns, which makes them cheaper.
 """
 
 from __future__ import annotations
@@ -57,3 +58,15 @@ def quotes(odds: DataFrame) -> DataFrame:
     for c in keys.SERIES:
         keyed = keyed.filter(F.col(c).isNotNull())
     return lines(keyed).filter(is_finite("odds") & (F.col("odds") > 1.0))
+
+
+def prices(odds: DataFrame) -> DataFrame:
+    """The series, ``snapshot_ts`` and price of every quote, without its descriptive columns.
+
+    The highest price of a grain decides, so an aggregate finds it, and repeats
+    are merged before the shuffle.
+    """
+    keyed = odds.select(*keys.SERIES, times.capture_ts("snapshot_time").alias("snapshot_ts"), nan_as_null("odds").alias("odds"))
+    grain = [*keys.SERIES, "snapshot_ts"]
+    best = keyed.dropna(subset=grain).groupBy(*grain).agg(F.max("odds").alias("odds"))
+    return best.filter(is_finite("odds") & (F.col("odds") > 1.0))

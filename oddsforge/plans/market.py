@@ -30,7 +30,7 @@ BUCKET_WIDTH = 0.05
 
 def best_price_by_outcome(odds: DataFrame) -> DataFrame:
     """Per outcome point: best price, the bookmaker offering it (smallest key on ties), quote count."""
-    q = L.quotes(odds)
+    q = L.prices(odds)
     return q.groupBy(*POINT).agg(
         F.max("odds").alias("best_odds"),
         F.min_by("bookmaker_key", F.struct((-F.col("odds")).alias("o"), F.col("bookmaker_key").alias("k")))
@@ -41,7 +41,7 @@ def best_price_by_outcome(odds: DataFrame) -> DataFrame:
 
 def consensus_price(odds: DataFrame) -> DataFrame:
     """Per outcome point: quote count, median price (mean of the middle two), min, max, spread."""
-    q = L.quotes(odds)
+    q = L.prices(odds)
     return q.groupBy(*POINT).agg(
         F.count(F.lit(1)).alias("bookmakers"),
         F.median("odds").alias("median_odds"),
@@ -62,7 +62,7 @@ def market_convergence(odds: DataFrame) -> DataFrame:
     A game starts when its latest schedule says; games without a valid start are
     left out.  An outcome's close is its last capture before the start.
     """
-    consensus = L.quotes(odds).groupBy(*POINT).agg(F.median(1.0 / F.col("odds")).alias("consensus"))
+    consensus = L.prices(odds).groupBy(*POINT).agg(F.median(1.0 / F.col("odds")).alias("consensus"))
     points = consensus.join(game_starts(odds), "game_id").filter("snapshot_ts < start")
     outcome = ["game_id", "market_key", "team"]
     closes = points.groupBy(*outcome).agg(F.max("snapshot_ts").alias("closed_at"),
@@ -75,7 +75,7 @@ def market_convergence(odds: DataFrame) -> DataFrame:
 
 def bookmaker_margin(odds: DataFrame) -> DataFrame:
     """Per offer with at least two quotes: outcomes, sum of implied probabilities, overround."""
-    q = L.quotes(odds)
+    q = L.prices(odds)
     return (q.groupBy(*OFFER)
             .agg(F.count(F.lit(1)).alias("outcomes"), F.sum(1.0 / F.col("odds")).alias("implied_sum"))
             .filter(F.col("outcomes") >= 2)
@@ -84,7 +84,7 @@ def bookmaker_margin(odds: DataFrame) -> DataFrame:
 
 def no_vig_probabilities(odds: DataFrame) -> DataFrame:
     """Per quote of an offer with at least two quotes: implied and margin-free probability."""
-    q = L.quotes(odds).withColumn("implied", 1.0 / F.col("odds"))
+    q = L.prices(odds).withColumn("implied", 1.0 / F.col("odds"))
     w = Window.partitionBy(*OFFER)
     return (q.withColumn("__n", F.count(F.lit(1)).over(w))
             .withColumn("__sum", F.sum("implied").over(w))
@@ -94,7 +94,7 @@ def no_vig_probabilities(odds: DataFrame) -> DataFrame:
 
 def arbitrage_opportunities(odds: DataFrame) -> DataFrame:
     """Head-to-head captures where backing every outcome at its best price guarantees a profit."""
-    q = L.quotes(odds).filter(F.col("market_key") == "h2h")
+    q = L.prices(odds).filter(F.col("market_key") == "h2h")
     best = q.groupBy("game_id", "snapshot_ts", "team").agg(F.max("odds").alias("best"))
     arb = best.groupBy("game_id", "snapshot_ts").agg(
         F.count(F.lit(1)).alias("outcomes"), F.sum(1.0 / F.col("best")).alias("arb_sum"))
@@ -107,7 +107,7 @@ def arbitrage_opportunities(odds: DataFrame) -> DataFrame:
 
 def bookmaker_deviation(odds: DataFrame, min_bookmakers: int = 3) -> DataFrame:
     """Per bookmaker: how far its implied probabilities sit from the point's median, on average."""
-    q = L.quotes(odds).withColumn("__imp", 1.0 / F.col("odds"))
+    q = L.prices(odds).withColumn("__imp", 1.0 / F.col("odds"))
     w = Window.partitionBy(*POINT)
     dev = (q.withColumn("__n", F.count(F.lit(1)).over(w))
            .withColumn("__cons", F.median("__imp").over(w))
@@ -122,7 +122,7 @@ def bookmaker_deviation(odds: DataFrame, min_bookmakers: int = 3) -> DataFrame:
 
 def steam_moves(odds: DataFrame, min_movers: int = 3) -> DataFrame:
     """Outcome points where at least ``min_movers`` bookmakers move the price the same way at once."""
-    q = L.quotes(odds).select(*SERIES_COLS, "snapshot_ts", "odds")
+    q = L.prices(odds)
     moved = previous_row(q, SERIES_COLS, "snapshot_ts", ["odds"], "__prev").withColumn(
         "__chg", F.col("odds") - F.col("__prev").getField("odds"))
     per_point = moved.groupBy(*POINT).agg(

@@ -8,13 +8,16 @@ from statistics import median
 
 import pytest
 
+from oddsforge.functions import keys, times
+from oddsforge.functions.json_paths import paths
 from oddsforge.functions.json_text import fault
 from oddsforge.jobs import analysis
 from oddsforge.jobs import bronze as jobs
-from oddsforge.plans import bronze, gold, lines, market
+from oddsforge.plans import betting, bronze, gold, lines, market
 from oddsforge.session import prepare
 from oddsforge.sources import tables
 
+from . import brute
 from .compare import as_counter, diff
 from .conftest import data_dir
 
@@ -98,6 +101,81 @@ def test_value_bets(spark, folder, outcomes):
     assert want and got == rounded(want), diff(got, rounded(want))
 
 
+def test_prices_are_the_quotes(spark, folder):
+    odds = tables.odds_snapshots(spark, folder)
+    columns = ["game_id", "bookmaker_key", "market_key", "team", "snapshot_ts", "odds"]
+    same(lines.prices(odds).select(columns), lines.quotes(odds).select(columns).collect())
+
+
+def test_bookmaker_portfolio(spark, folder, outcomes):
+    points = [quotes for captures in outcomes.values() for quotes in captures.values()]
+
+    def score(members):
+        return sum(max((p for b, p in quotes.items() if b in members), default=0) / max(quotes.values())
+                   for quotes in points) / len(points)
+
+    left, chosen, want = {b for quotes in points for b in quotes}, set(), []
+    while left:
+        scores = {b: score(chosen | {b}) for b in left}
+        best = min((b for b in left if scores[b] >= max(scores.values()) - 1e-9), key=str.encode)
+        left.remove(best)
+        chosen.add(best)
+        want.append((len(chosen), best, scores[best]))
+    got = analysis.bookmaker_portfolio(spark, folder).collect()
+    assert want and [r[:2] for r in got] == [r[:2] for r in want]
+    assert [r.score for r in got] == pytest.approx([r[2] for r in want], abs=1e-9)
+    assert got[-1].score == pytest.approx(1)
+
+
+def test_market_suspensions(spark):
+    from oddsforge import schemas
+
+    # Made-up quotes: captures are numbered 0 to 5; "c" quotes another market only, which makes 2 a capture too.
+    shown = {("a", "h2h"): [0, 3, 5], ("b", "h2h"): [0, 1], ("c", "totals"): [2, 3, 4, 5], ("d", "h2h"): [5]}
+    rows = [("g", "s", "S", "2025-01-11T00:00:00Z", "H", "A", bookmaker, bookmaker, market, "H", 2.0, f"20250110T1{n}0000Z")
+            for (bookmaker, market), captures in shown.items() for n in captures]
+    rows += [rows[0], (*rows[0][:10], float("nan"), "20250110T110000Z"), (*rows[0][:10], 1.0, "20250110T120000Z")]
+    got = betting.market_suspensions(spark.createDataFrame(rows, schemas.ODDS_SNAPSHOTS)).collect()
+
+    def hour(ts):
+        return ts and ts.hour - 10
+    assert {(r.bookmaker_key, hour(r.closed_ts), hour(r.last_open_ts), hour(r.reopened_ts), r.missed, r.closed_together)
+            for r in got} == {("a", 1, 0, 3, 2, 1), ("a", 4, 3, 5, 1, 1), ("b", 2, 1, None, 4, 1)}
+
+
+def test_feed_schema_history(spark, folder):
+    def walk(value, path="$"):
+        yield path, ("null" if value is None else "boolean" if isinstance(value, bool) else "string" if isinstance(value, str)
+                     else "object" if isinstance(value, dict) else "array" if isinstance(value, list) else "number")
+        members = value.items() if isinstance(value, dict) else ()
+        for name, member in members:
+            yield from walk(member, f"{path}.{name}")
+        for element in value if isinstance(value, list) else ():
+            yield from walk(element, f"{path}[]")
+
+    found = defaultdict(list)
+    stamped = tables.bronze_files(spark, folder).withColumn("ts", times.capture_ts(keys.snapshot_id("bronze_key")))
+    for r in stamped.collect():
+        valid, body = brute.parse(r.payload)
+        if brute.is_layout(r.bronze_key) and valid:
+            for field, n in Counter(walk(body)).items():
+                found[r.bronze_key.split("/")[2], *field].append((n, r.ts))
+    want = []
+    for field, seen in found.items():
+        days = [ts for _, ts in seen if ts]
+        want.append((*field, sum(n for n, _ in seen), len(seen), min(days, default=None), max(days, default=None)))
+    assert want
+    same(jobs.feed_schema_history(spark, folder), want)
+
+
+def test_paths_of_odd_documents():
+    # Made-up documents: a repeated name, an escaped one, a very long number, deep nesting.
+    assert paths('{"a": 1, "a": "x", "\\u00e9": [null, true]}') == {
+        ("$", "object"): 1, ("$.a", "string"): 1, ("$.é", "array"): 1, ("$.é[]", "null"): 1, ("$.é[]", "boolean"): 1}
+    assert paths("9" * 5000) == {("$", "number"): 1}
+    assert len(paths("[" * 900 + "]" * 900)) == 900
+
+
 def test_layer_reconciliation(spark, folder):
     odds, files = tables.odds_snapshots(spark, folder), tables.bronze_files(spark, folder)
     layers = [{(r.snapshot_id, r.snapshot_time and r.snapshot_time.date()) for r in rows.select("snapshot_id", "snapshot_time").collect()}

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from oddsforge.jobs import analysis
-from oddsforge.operators.graph import connected_components
+from oddsforge.operators.graph import connected_components, star_round
 from oddsforge.plans import models
 from oddsforge.session import prepare
 from oddsforge.sources import tables
@@ -44,11 +44,27 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
-def test_components_chain(spark):
-    # A path graph needs as many rounds as its length.
-    edges = spark.createDataFrame([("s", f"t{i:02d}", f"t{i + 1:02d}") for i in range(12)], "g string, a string, b string")
-    out = connected_components(edges, ["g"], "a", "b").collect()
-    assert {r.component for r in out} == {"t00"} and len(out) == 13
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    size = 10_000
+    links = spark.range(1, size).select(F.col("id").alias("high"), (F.col("id") - 1).alias("low"))
+    links, rounds = star_round(links, []).checkpoint(), 1
+    while not links.filter("moved").isEmpty():
+        links, rounds = star_round(links, []).checkpoint(), rounds + 1
+    assert rounds < 30
+    assert links.count() == size - 1 and links.filter("low != 0").isEmpty()
+
+
+def test_components_per_group(spark):
+    # A shuffled path, a star, a node linked with itself, and the same names in another group.
+    path = [3, 9, 1, 7, 5, 8, 2]
+    edges = [("s", a, b) for a, b in zip(path, path[1:])] + [("t", 9, n) for n in (1, 2, 4)] + [("t", 3, 3), ("t", 4, 9)]
+    out = connected_components(spark.createDataFrame(edges, "g string, a int, b int"), ["g"], "a", "b").collect()
+    want = {("s", n): 1 for n in path} | {("t", n): 1 for n in (1, 2, 4, 9)} | {("t", 3): 3}
+    assert {(r.g, r.node): r.component for r in out} == want and len(out) == len(want)
+
+
+def test_components_without_links(spark):
+    assert connected_components(spark.createDataFrame([], "a int, b int"), [], "a", "b").isEmpty()
 
 
 def test_ratings_solve_least_squares(spark):
@@ -103,3 +119,21 @@ def test_anomaly_flags_an_outlying_quote(spark):
     flagged = {(r.bookmaker_key, r.snapshot_ts.hour) for r in models.price_anomaly_scores(odds).collect()
                if r.is_anomaly}
     assert flagged == {("b4", 12)}
+
+
+def test_bookmaker_that_copies_another_lands_in_its_cluster(spark):
+    from oddsforge import schemas
+
+    prepare(spark)
+    # Made-up quotes: "copy" repeats "source" at every capture, "alone" always pays more, the others stay near 2.0.
+    rows = []
+    for game in range(12):
+        for market in ("h2h", "spreads", "totals"):
+            prices = {"source": 1.7 + 0.01 * game, "alone": 2.6 + 0.01 * game, "b1": 2.0, "b2": 2.01, "b3": 1.99}
+            for bookmaker, price in {**prices, "copy": prices["source"]}.items():
+                rows.append((f"g{game}", "sp", "Sport", "2025-01-11T00:00:00Z", "Home", "Away", bookmaker, bookmaker,
+                             market, "Home", price, "20250110T100000Z"))
+    found = {r.bookmaker_key: r.cluster
+             for r in models.bookmaker_clusters(spark.createDataFrame(rows, schemas.ODDS_SNAPSHOTS)).collect()}
+    assert found["copy"] == found["source"] != found["alone"]
+    assert found["b1"] == found["b2"] == found["b3"] not in (found["source"], found["alone"])
