@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from os.path import commonprefix
 from typing import Any, NamedTuple
 
 import pandas as pd
@@ -28,7 +27,7 @@ FORMATTED = "turn long, stays long, piece string, text_start int, text_stop int,
 def each_turn_alone(template: Template) -> Template:
     """Declare that a template's output is that of every turn alone, one after the other.
 
-    Its conversations are then formatted without holding their turns in memory.
+    Its conversations are then formatted with only the previous turn in memory.
     """
     template.each_turn_alone = True
     return template
@@ -66,19 +65,31 @@ class Piece(NamedTuple):
     stays: int
 
 
+def shared_length(a: str, b: str) -> int:
+    """Characters that two texts have in common at the start; halves what is left at each step, so long texts are cheap."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def text_span(template: Template, before: list[Turn], turn: Turn, output: str) -> tuple[int, int] | None:
     """Where the turn's text lies in ``output``, found by rendering two other texts; None if it isn't shown."""
     probes = [template([*before, (turn[0], x)]) for x in "ab"]
     if probes[0] == probes[1]:
         return None
-    head = len(commonprefix(probes))
-    return head, max(head, len(output) - len(commonprefix([x[::-1] for x in probes])))
+    head = shared_length(*probes)
+    return head, max(head, len(output) - shared_length(*[x[::-1] for x in probes]))
 
 
 def added_piece(template: Template, before: list[Turn], turn: Turn) -> Piece:
     """Render with and without the turn, and with two other texts in it, and compare."""
     old, new = template(before) if before else "", template([*before, turn])
-    same = len(old) if new.startswith(old) else len(commonprefix([old, new]))
+    same = len(old) if new.startswith(old) else shared_length(old, new)
     rewrites = False
     if same < len(old):
         # What follows the last text may move to the new end; anything else is history that changed.
@@ -100,8 +111,9 @@ def format_turns(chats: DataFrame, template: Template = marked_turns, learned: t
 
     Turns are sorted by ``turn``, then role and text.  The template sees all turns
     so far, so a conversation is held in memory and its cost grows with the square
-    of its length; with a template declared by :func:`each_turn_alone`, turns are
-    streamed instead.  The rows of a conversation stay together in one partition,
+    of its length.  With a template declared by :func:`each_turn_alone`, it sees
+    the previous turn and the new one only, and ``rewrites`` shows where the
+    declaration doesn't hold.  The rows of a conversation stay together in one partition,
     in order.
 
     NULL roles and texts read as empty; repeated rows are turns of their own; a
@@ -111,22 +123,25 @@ def format_turns(chats: DataFrame, template: Template = marked_turns, learned: t
     alone = getattr(template, "each_turn_alone", False)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, before, length = None, [], 0
+        current, before, length, last = None, [], 0, 0
         for batch in batches:
             out = []
             for key, role, text in zip(batch["key"], batch["role"], batch["text"], strict=True):
                 if key != current:
-                    current, before, length = key, [], 0
+                    current, before, length, last = key, [], 0, 0
                 piece = added_piece(template, before, (role, text))
-                stays = length if alone else piece.stays
+                # A template that treats turns alone has put the previous one at the end of the output.
+                stays = length - last + piece.stays if alone else piece.stays
                 out.append((stays, *piece[:3], role in learned, piece.rewrites))
                 length = stays + len(piece.added)
-                if not alone:
+                if alone:
+                    before, last = [(role, text)], len(piece.added)
+                else:
                     before.append((role, text))
             made = pd.DataFrame(out, columns=["stays", "piece", "text_start", "text_stop", "learned", "rewrites"])
             yield pd.concat([batch[["conv_id", "turn"]].reset_index(drop=True), made], axis=1)
 
-    turns = chats.select("conv_id", F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key"),
+    turns = chats.select("conv_id", F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("")).alias("key"),
                          F.col("turn").cast("long"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     kind = dict(chats.dtypes)["conv_id"]
     return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")

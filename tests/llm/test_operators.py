@@ -191,6 +191,18 @@ def test_templates_see_all_turns_so_far(spark):
         assert [t.turn for t in turns if t.rewrites] == rewriting
 
 
+def test_wrong_declaration_is_detected(spark):
+    @chat.each_turn_alone
+    def last_only(turns):  # forgets all texts but the last
+        return "".join(f"[{r}]" for r, _ in turns[:-1]) + "".join(f"[{r}:{x}]" for r, x in turns[-1:])
+
+    # Made-up turns; NULL and '' are two conversations.
+    said = [(None, 0, "user", "a"), ("", 0, "user", "b"), ("", 1, "assistant", "c"), ("", 2, "user", "d")]
+    turns = chat.format_turns(spark.createDataFrame(said, "conv_id string, turn int, role string, text string"), last_only).collect()
+    assert sorted((t.conv_id or "", t.turn) for t in turns if t.rewrites) == [("", 1), ("", 2)]
+    assert [t.stays for t in turns if t.turn == 0] == [0, 0]
+
+
 def test_main_text_leaves_boilerplate():
     page = ("<html><head><title>t</title></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
             "<article><h1>Head &amp; line</h1><p>First <b>bo</b>ld.<p>Second</p><section class=comments><p>Great post!</p></section>"
