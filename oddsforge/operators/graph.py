@@ -50,4 +50,6 @@ def connected_components(edges: DataFrame, group: Sequence[str], src: str, dst:
         if links.filter("moved").isEmpty():
             break
     roots = links.select(*group, F.col("high").alias("node"), F.col("low").alias("component"))
-    return nodes.join(roots, [*group, "node"], "left").withColumn("component", F.coalesce("component", "node"))
+    # Stored, since callers use the labels several times.
+    return (nodes.join(roots, [*group, "node"], "left")
+            .withColumn("component", F.coalesce("component", "node")).checkpoint())
