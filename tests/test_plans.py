@@ -37,7 +37,10 @@ def test_as_of_bound_reaches_the_scan(spark):
 def test_ordered_scan_shuffles_on_key_and_day(spark):
     prepare(spark)
     plan = _plan(analysis.line_movement(spark, data_dir("odd")))
-    assert "hashpartitioning(game_id" in plan and "__bucket" in plan
+    # A series has few lines, so one shuffle by its key serves; a sport's captures are split by day.
+    assert plan.count("hashpartitioning(game_id") == 1 and "__bucket" not in plan
+    plan = _plan(analysis.capture_gaps(spark, data_dir("odd")))
+    assert "hashpartitioning(sport_key" in plan and "__bucket" in plan
 
 
 def test_scan_reads_only_needed_columns(spark):
