@@ -23,6 +23,7 @@ def lines(spark):
     (series.series_forward_fill, 1),
     (series.line_movement, 1),
     (series.longest_unchanged_run, 1),
+    (series.price_volatility, 1),
 ])
 def test_rows_are_shuffled_no_more_than_needed(spark, job, most):
     plan = job(lines(spark))._jdf.queryExecution().executedPlan().toString()
