@@ -24,6 +24,7 @@ def lines(spark):
     (series.line_movement, 1),
     (series.longest_unchanged_run, 1),
     (series.price_volatility, 1),
+    (series.top_line_moves, 1),
 ])
 def test_rows_are_shuffled_no_more_than_needed(spark, job, most):
     plan = job(lines(spark))._jdf.queryExecution().executedPlan().toString()
