@@ -122,8 +122,8 @@ def bookmaker_deviation(odds: DataFrame, min_bookmakers: int = 3) -> DataFrame:
 
 def steam_moves(odds: DataFrame, min_movers: int = 3) -> DataFrame:
     """Outcome points where at least ``min_movers`` bookmakers move the price the same way at once."""
-    q = L.prices(odds)
-    moved = previous_row(q, SERIES_COLS, "snapshot_ts", ["odds"], "__prev").withColumn(
+    q = L.prices(odds, SERIES_COLS)
+    moved = previous_row(q, SERIES_COLS, "snapshot_ts", ["odds"], "__prev", bucket_seconds=None).withColumn(
         "__chg", F.col("odds") - F.col("__prev").getField("odds"))
     per_point = moved.groupBy(*POINT).agg(
         F.count_if(F.col("__chg") < 0).alias("down"),
