@@ -25,7 +25,7 @@ def bookmaker_latency(odds: DataFrame) -> DataFrame:
     row per capture, so no task gets more rows than there were captures.
     """
     series = list(keys.SERIES)
-    quotes = previous_row(L.prices(odds), series, "snapshot_ts", ["odds"], "before")
+    quotes = previous_row(L.prices(odds, series), series, "snapshot_ts", ["odds"], "before", bucket_seconds=None)
     way = F.signum(F.col("odds") - F.col("before.odds")).cast("int")
     moves = quotes.select(*series, "snapshot_ts", F.when(way != 0, F.struct("bookmaker_key", way.alias("way"))).alias("move"))
     captures = moves.groupBy(*OUTCOME, "snapshot_ts").agg(F.collect_list("move").alias("moves"))

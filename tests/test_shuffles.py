@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oddsforge import schemas
-from oddsforge.plans import market, series
+from oddsforge.plans import betting, market, series
 from oddsforge.session import prepare
 
 
@@ -26,6 +26,7 @@ def lines(spark):
     (series.price_volatility, 1),
     (series.top_line_moves, 1),
     (market.steam_moves, 2),
+    (betting.bookmaker_latency, 4),
 ])
 def test_rows_are_shuffled_no_more_than_needed(spark, job, most):
     plan = job(lines(spark))._jdf.queryExecution().executedPlan().toString()
