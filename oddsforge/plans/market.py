@@ -142,7 +142,7 @@ def steam_moves(odds: DataFrame, min_movers: int = 3) -> DataFrame:
 
 def opening_closing_lines(odds: DataFrame) -> DataFrame:
     """Per series: opening quote, closing quote (latest before the quote's own start time) and the move."""
-    q = L.quotes(odds).withColumn("__start", times.commence_ts("commence_time"))
+    q = L.series_quotes(odds, L.TO_START).withColumn("__start", times.commence_ts("commence_time"))
     before_start = F.when(F.col("snapshot_ts") < F.col("__start"), F.col("snapshot_ts"))
     agg = q.groupBy(*SERIES_COLS).agg(
         F.min_by(F.struct("snapshot_ts", "odds"), F.col("snapshot_ts")).alias("__open"),
@@ -279,14 +279,15 @@ def closing_line_value(odds: DataFrame) -> DataFrame:
     then.  A series (one bookmaker's outcome) beats the close when its opening
     price is higher; ``mean_clv`` is the mean of opening / closing consensus - 1.
     """
-    q = L.quotes(odds).withColumn("__start", times.commence_ts("commence_time"))
-    outcome = ["game_id", "market_key", "team"]
-    before = q.filter(F.col("snapshot_ts") < F.col("__start"))
-    close_ts = before.groupBy(*outcome).agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    close = (before.join(close_ts, [*outcome, "snapshot_ts"])
-             .groupBy(*outcome).agg(F.median("odds").alias("close_consensus")))
-    opening = q.groupBy(*SERIES_COLS).agg(F.min_by("odds", "snapshot_ts").alias("open_odds"))
-    series = opening.join(close, outcome)
+    q = L.series_quotes(odds, L.TO_START).withColumn("__start", times.commence_ts("commence_time"))
+    before_start = F.when(F.col("snapshot_ts") < F.col("__start"), F.col("snapshot_ts"))
+    # A quote at the outcome's close is the last one of its series before the start.
+    ends = q.groupBy(*SERIES_COLS).agg(F.min_by("odds", "snapshot_ts").alias("open_odds"), F.max(before_start).alias("last_ts"),
+                                       F.max_by("odds", before_start).alias("last_odds"))
+    outcome = Window.partitionBy("game_id", "market_key", "team")
+    at_close = F.when(F.col("last_ts") == F.col("close_ts"), F.col("last_odds"))
+    series = (ends.withColumn("close_ts", F.max("last_ts").over(outcome)).filter("close_ts IS NOT NULL")
+              .withColumn("close_consensus", F.median(at_close).over(outcome)))
     return series.groupBy("bookmaker_key").agg(
         F.count(F.lit(1)).alias("series"),
         F.count_if(F.col("open_odds") > F.col("close_consensus")).alias("beats"),

@@ -27,6 +27,7 @@ def lines(spark):
     (series.top_line_moves, 1),
     (market.steam_moves, 2),
     (betting.bookmaker_latency, 4),
+    (market.closing_line_value, 3),
 ])
 def test_rows_are_shuffled_no_more_than_needed(spark, job, most):
     plan = job(lines(spark))._jdf.queryExecution().executedPlan().toString()
