@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oddsforge import schemas
-from oddsforge.plans import betting, market, series
+from oddsforge.plans import betting, market, models, series
 from oddsforge.session import prepare
 
 
@@ -28,6 +28,7 @@ def lines(spark):
     (market.steam_moves, 2),
     (betting.bookmaker_latency, 4),
     (market.closing_line_value, 3),
+    (models.price_anomaly_scores, 2),
 ])
 def test_rows_are_shuffled_no_more_than_needed(spark, job, most):
     plan = job(lines(spark))._jdf.queryExecution().executedPlan().toString()
