@@ -29,6 +29,7 @@ def lines(spark):
     (betting.bookmaker_latency, 4),
     (market.closing_line_value, 3),
     (models.price_anomaly_scores, 2),
+    (models.closing_features, 4),
 ])
 def test_rows_are_shuffled_no_more_than_needed(spark, job, most):
     plan = job(lines(spark))._jdf.queryExecution().executedPlan().toString()
