@@ -15,17 +15,23 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 MAX_FILE_AGE = "36500d"
 
 
-def bronze_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def bronze_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Landed files under ``root`` as a stream of ``bronze_key, modified_at, size_bytes, payload``.
 
     Each file is read once, whatever its name or modification time; the
-    stream's checkpoint records which files were taken.
+    stream's checkpoint records which files were taken.  A micro-batch takes all
+    new files, or as many as one of the two limits allows.  Landed files are
+    small and every micro-batch has a cost of its own, so a backlog is better
+    limited by bytes.
     """
     base = qualified(spark, root)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
               .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     files = reader.load(base)
     return files.select(
         F.substring(F.col("path"), len(base) + 2, 1 << 30).alias("bronze_key"),
