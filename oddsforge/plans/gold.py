@@ -116,16 +116,17 @@ def newer_than(odds: DataFrame, mark: str) -> DataFrame:
 def late_rows_dropped(odds: DataFrame, fact: DataFrame) -> DataFrame:
     """Source lines an incremental load never adds: time unparsed, or not after the mark, and key unknown.
 
-    The mark is fetched once and compared as a literal.
+    The mark is fetched once and compared as a literal.  Keys barely compress,
+    so lines are shuffled without theirs, and looked up in hash tables of the
+    fact's keys, which spares sorting them.
     """
     cut = F.to_timestamp(F.lit(mark_text(fact)), times.CAPTURE_ID_FORMAT)
     parsed = times.capture_ts("snapshot_time")
-    lines = odds.select(*schemas.SILVER_COLUMNS, keys.line_key().alias("snapshot_id"), parsed.alias("__ts"))
-    dropped = (lines.filter(F.col("__ts").isNull() | (F.col("__ts") <= cut))
-               .withColumn("reason", F.when(F.col("__ts").isNull(), F.lit("unparsed")).otherwise(F.lit("late")))
-               .drop("__ts"))
-    known = fact.select("snapshot_id").filter(F.col("snapshot_id").isNotNull())
-    return dropped.join(known, "snapshot_id", "left_anti").select(*schemas.SILVER_COLUMNS, "snapshot_id", "reason")
+    late = odds.select(*schemas.SILVER_COLUMNS).filter(parsed.isNull() | (parsed <= cut))
+    known = fact.select(F.col("snapshot_id").alias("__known")).filter(F.col("__known").isNotNull()).hint("shuffle_hash")
+    return late.join(known, keys.line_key() == F.col("__known"), "left_anti").select(
+        *schemas.SILVER_COLUMNS, keys.line_key().alias("snapshot_id"),
+        F.when(parsed.isNull(), F.lit("unparsed")).otherwise(F.lit("late")).alias("reason"))
 
 
 def merged(target: DataFrame, new_rows: DataFrame) -> DataFrame:

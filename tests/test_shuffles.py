@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from oddsforge import schemas
-from oddsforge.plans import betting, market, models, series
+from oddsforge.plans import betting, gold, market, models, series
 from oddsforge.session import prepare
 
 
@@ -39,3 +41,9 @@ def test_rows_are_shuffled_no_more_than_needed(spark, job, most):
 def test_gap_is_filled_where_its_line_is(spark):
     filled = series.series_forward_fill(lines(spark)).filter("filled").select("team", "odds", "snapshot_ts").collect()
     assert [(r.team, r.odds, str(r.snapshot_ts)) for r in filled] == [("x", 2.0, "2025-01-02 10:00:00")]
+
+
+def test_late_lines_are_shuffled_without_keys_or_sorting(spark):
+    fact = spark.createDataFrame([("k", datetime(2025, 1, 2))], "snapshot_id string, snapshot_time timestamp")
+    plan = gold.late_rows_dropped(lines(spark), fact)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "AS snapshot_id" not in plan.split("Exchange", 1)[1]
