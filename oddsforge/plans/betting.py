@@ -55,9 +55,11 @@ def value_bets(odds: DataFrame, min_bookmakers: int = 3) -> DataFrame:
     The fair probability of an outcome at a capture is the median of the
     margin-free ones of at least ``min_bookmakers`` bookmakers.  ``edge`` is the
     expected gain of a bet of one by it, ``closing_edge`` that by the outcome's
-    last fair probability before the start.
+    last fair probability before the start.  Quotes are shuffled once, by game,
+    and games are merged to them; Spark might broadcast the quotes otherwise.
     """
-    fair = no_vig_probabilities(odds).join(game_starts(odds), "game_id").filter("snapshot_ts < start")
+    starts = game_starts(odds).hint("merge")
+    fair = no_vig_probabilities(odds, ["game_id"]).join(starts, "game_id").filter("snapshot_ts < start")
     points = (fair.groupBy(*OUTCOME, "snapshot_ts")
               .agg(F.median("fair_prob").alias("market_prob"), F.collect_list(F.struct("bookmaker_key", "odds")).alias("quotes"))
               .filter(F.size("quotes") >= min_bookmakers))

@@ -10,6 +10,8 @@ bookmakers and outcomes, so windows over them are cheap.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,9 +84,12 @@ def bookmaker_margin(odds: DataFrame) -> DataFrame:
             .withColumn("overround", F.col("implied_sum") - 1.0))
 
 
-def no_vig_probabilities(odds: DataFrame) -> DataFrame:
-    """Per quote of an offer with at least two quotes: implied and margin-free probability."""
-    q = L.prices(odds).withColumn("implied", 1.0 / F.col("odds"))
+def no_vig_probabilities(odds: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """Per quote of an offer with at least two quotes: implied and margin-free probability.
+
+    ``dealt_by``, some of the offer's columns, is as in :func:`oddsforge.plans.lines.prices`.
+    """
+    q = L.prices(odds, dealt_by).withColumn("implied", 1.0 / F.col("odds"))
     w = Window.partitionBy(*OFFER)
     return (q.withColumn("__n", F.count(F.lit(1)).over(w))
             .withColumn("__sum", F.sum("implied").over(w))

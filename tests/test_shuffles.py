@@ -43,6 +43,12 @@ def test_gap_is_filled_where_its_line_is(spark):
     assert [(r.team, r.odds, str(r.snapshot_ts)) for r in filled] == [("x", 2.0, "2025-01-02 10:00:00")]
 
 
+def test_value_bets_never_broadcasts_quotes(spark):
+    plan = betting.value_bets(lines(spark))._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the quotes; the others are of start times.
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") <= 3
+
+
 def test_late_lines_are_shuffled_without_keys_or_sorting(spark):
     fact = spark.createDataFrame([("k", datetime(2025, 1, 2))], "snapshot_id string, snapshot_time timestamp")
     plan = gold.late_rows_dropped(lines(spark), fact)._jdf.queryExecution().executedPlan().toString()
