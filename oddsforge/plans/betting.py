@@ -74,19 +74,20 @@ def market_suspensions(odds: DataFrame) -> DataFrame:
     """Stretches of a game's captures in which a bookmaker that had quoted a market before did not.
 
     ``missed`` counts the captures, ``closed_together`` the bookmakers that
-    took the same market down at the same capture.  Windows hold one row per
-    capture of a game, whatever the number of its quotes.
+    took the same market down at the same capture.  Quotes are shuffled once, by
+    game, and captures are numbered with one row each.
     """
     offer = ["game_id", "bookmaker_key", "market_key"]
-    quoted = L.prices(odds).select(*offer, "snapshot_ts").distinct()
     game = Window.partitionBy("game_id")
-    captures = quoted.select("game_id", "snapshot_ts").distinct().select(
-        "*", F.row_number().over(game.orderBy("snapshot_ts")).alias("number"),
-        F.lead("snapshot_ts").over(game.orderBy("snapshot_ts")).alias("closed_ts"), F.count("*").over(game).alias("captures"))
+    captures = (L.prices(odds, ["game_id"]).groupBy("game_id", "snapshot_ts")
+                .agg(F.collect_set(F.struct("bookmaker_key", "market_key")).alias("offers"))
+                .withColumn("number", F.row_number().over(game.orderBy("snapshot_ts")))
+                .withColumn("closed_ts", F.lead("snapshot_ts").over(game.orderBy("snapshot_ts")))
+                .withColumn("captures", F.count("*").over(game)))
+    quoted = captures.select("game_id", "snapshot_ts", "number", "closed_ts", "captures", F.inline("offers"))
     again = F.lead(F.struct("snapshot_ts", "number")).over(Window.partitionBy(*offer).orderBy("number"))
     missed = F.coalesce(F.col("again.number") - 1, "captures") - F.col("number")
-    return (quoted.join(captures, ["game_id", "snapshot_ts"]).withColumn("again", again).withColumn("missed", missed)
-            .filter("missed > 0")
+    return (quoted.withColumn("again", again).withColumn("missed", missed).filter("missed > 0")
             .select(*offer, "closed_ts", F.col("snapshot_ts").alias("last_open_ts"),
                     F.col("again.snapshot_ts").alias("reopened_ts"), "missed",
                     F.count("*").over(Window.partitionBy("game_id", "market_key", "closed_ts")).alias("closed_together")))

@@ -29,6 +29,7 @@ def lines(spark):
     (series.top_line_moves, 1),
     (market.steam_moves, 2),
     (betting.bookmaker_latency, 4),
+    (betting.market_suspensions, 1),
     (market.closing_line_value, 3),
     (models.price_anomaly_scores, 2),
     (models.closing_features, 4),
