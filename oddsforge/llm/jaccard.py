@@ -1,10 +1,10 @@
-"""Texts that share most of their word shingles, found by prefixes under several orders of the shingles.
+"""Texts that share most of their word shingles, found by prefixes under one order of the shingles.
 
 If two sets are alike, the first few elements of both, in any order that holds for
-all sets, have one in common.  Each order here puts common shingles last and the
-others in a random sequence of its own, so that prefixes hold shingles that few
-texts share.  Two texts are compared only if they meet under every order, and early
-enough that what follows can still make them alike.
+all sets, have one in common.  The order here puts common shingles last and the
+others in a random sequence, so that prefixes hold shingles that few texts share.
+Two texts are compared only if they meet early enough that what follows can still
+make them alike, and if short sketches of both sets don't differ in too many bits.
 
 A group of many texts that are alike would make as many pairs as its square.  So each
 text is first compared with one other of those it meets, and what that links counts
@@ -30,8 +30,8 @@ from oddsforge.session import new_run_folder, work_root
 SHINGLE_WORDS = 5
 #: Per cent of the shingles of two texts that both must have.
 ALIKE = 80
-#: One odd multiplier for each order of the shingles.
-ORDERS = (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: The odd multiplier that puts shingles in order.
+ORDER = 0xC2B2AE3D27D4EB4F
 #: Shingles are counted by their first bits, which tells common from rare ones; the counts have a fixed size.
 COUNT_BITS = 18
 
@@ -76,6 +76,21 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """Whether an odd number of the shingles falls into each of as many bins as there are shingles, or up to twice as many."""
+    bins = max(64, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else 64
+    odd = np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """How many bins differ, of the fewer bins of both: at most the number of shingles that only one of the sets has."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, size), axis=0) for z in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def common_levels(texts: DataFrame, width: int) -> np.ndarray:
     """For the first bits of a shingle, how common such shingles are, as the power of two of their number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +109,11 @@ def common_levels(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def prefixes(tokens: np.ndarray, levels: np.ndarray, alike: int) -> np.ndarray:
-    """The shingles, under each order, of which one is in every set that is alike; one row per order."""
+    """The first shingles of a set, in order, of which one is in every set that is alike."""
     size = len(tokens) - (alike * len(tokens) + 99) // 100 + 1
     level = levels[(tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(58)
-    ranks = [level | (mixed(tokens, odd) >> np.uint64(8) << np.uint64(2)) | np.uint64(i) for i, odd in enumerate(ORDERS)]
-    return np.stack([np.sort(np.partition(x, size - 1)[:size]) for x in ranks])
+    ranks = level | (mixed(tokens, ORDER) >> np.uint64(6))
+    return np.sort(np.partition(ranks, size - 1)[:size])
 
 
 def meeting_points(texts: DataFrame, levels: np.ndarray, width: int, alike: int) -> DataFrame:
@@ -111,8 +126,7 @@ def meeting_points(texts: DataFrame, levels: np.ndarray, width: int, alike: int)
                 for key, text in zip(part["id"].to_pylist(), part["text"], strict=True):
                     if key not in seen and len(tokens := shingles(text.as_py(), width)):
                         ranks = prefixes(tokens, levels, alike)
-                        place = np.broadcast_to(np.arange(ranks.shape[1]), ranks.shape)
-                        out.append((ranks.ravel(), np.full(ranks.size, key), np.full(ranks.size, len(tokens)), place.ravel()))
+                        out.append((ranks, np.full(len(ranks), key), np.full(len(ranks), len(tokens)), np.arange(len(ranks))))
                     seen.add(key)
                 if out:
                     token, *rest = (np.concatenate(x) for x in zip(*out, strict=True))
@@ -128,15 +142,20 @@ def both_sides(a: str, b: str) -> list[Column]:
             for side, prefix in (("a", a), ("b", b)) for name in ("id", "size", "place")]
 
 
-def may_be_alike(pairs: DataFrame, alike: int) -> DataFrame:
-    """Pairs ``a, b`` that meet under every order, early enough that what follows can make them alike.
+def may_be_alike(pairs: DataFrame, sketches: DataFrame, alike: int) -> DataFrame:
+    """Distinct pairs ``a, b`` that meet early enough and whose sketches are near enough to be alike.
 
-    The test holds where two texts first meet.  Later meetings may fail it, but then the first has told.
+    The first test holds where two texts first meet.  Later meetings may fail it, but then the first has told.
     """
+    @F.pandas_udf("long")
+    def distance(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series(map(sketch_distance, left, right), dtype="int64")
+
     most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    orders = F.bit_or(F.expr("shiftleft(1, cast(token & 3 AS int))"))
-    return (pairs.filter(most * (100 + alike) >= (F.col("size_a") + F.col("size_b")) * alike)
-            .groupBy("a", "b").agg(orders.alias("orders")).filter(F.col("orders") == (1 << len(ORDERS)) - 1).select("a", "b"))
+    early = pairs.filter(most * (100 + alike) >= (F.col("size_a") + F.col("size_b")) * alike).select("a", "b").distinct()
+    return (early.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+            .filter(distance("sketch_a", "sketch_b") * (100 + alike) <= (F.col("n_a") + F.col("n_b")) * (100 - alike))
+            .select("a", "b"))
 
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> DataFrame:
@@ -159,8 +178,8 @@ def alike_pairs(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> D
             .filter(compare("text_a", "text_b")).select("a", "b"))
 
 
-def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
-    """Links ``a, b`` that connect all texts that are alike, given as ``id, text``."""
+def text_links(texts: DataFrame, sketches: DataFrame, width: int, alike: int) -> DataFrame:
+    """Links ``a, b`` that connect all texts that are alike, given as ``id, text`` and ``id, n_shingles, sketch``."""
     folder, spark = new_run_folder(texts.sparkSession, "meetings"), texts.sparkSession
     others = Window.partitionBy("token")
     in_order = others.orderBy("place", "id")
@@ -174,8 +193,8 @@ def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
     shared = spark.read.parquet(f"{folder}/all")
 
     two = [F.col("first"), F.struct("id", "size", "place")]
-    first = shared.filter("id != first.id").select("token", F.least(*two).alias("x"), F.greatest(*two).alias("y"))
-    near = may_be_alike(first.select("token", *both_sides("x.", "y.")), alike).checkpoint()
+    first = shared.filter("id != first.id").select(F.least(*two).alias("x"), F.greatest(*two).alias("y"))
+    near = may_be_alike(first.select(*both_sides("x.", "y.")), sketches, alike).checkpoint()
     links = alike_pairs(near, texts, width, alike).checkpoint()
     groups = connected_components(links, [], "a", "b").withColumnRenamed("node", "id")
     (shared.drop("first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -183,8 +202,8 @@ def text_links(texts: DataFrame, width: int, alike: int) -> DataFrame:
      .filter("least < most").select("token", "id", "size", "place", "component").write.parquet(f"{folder}/apart"))
     apart = spark.read.parquet(f"{folder}/apart")
     pairs = (apart.alias("x").join(apart.alias("y"), F.expr("x.token = y.token AND x.id < y.id AND x.component != y.component"))
-             .select("x.token", *both_sides("x.", "y.")))
-    rest = may_be_alike(pairs, alike).join(near, ["a", "b"], "left_anti").checkpoint()
+             .select(*both_sides("x.", "y.")))
+    rest = may_be_alike(pairs, sketches, alike).join(near, ["a", "b"], "left_anti").checkpoint()
     return links.unionByName(alike_pairs(rest, texts, width, alike)).checkpoint()
 
 
@@ -201,12 +220,15 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     work_root(docs.sparkSession)
     texts = docs.select(F.xxhash64(text).alias("id"), F.col(text).alias("text"))
 
-    @F.pandas_udf("long")
-    def count(values: pd.Series) -> pd.Series:
-        return pd.Series([len(shingles(x, width)) for x in values], dtype="int64")
+    @F.pandas_udf("n_shingles long, sketch binary")
+    def describe(values: pd.Series) -> pd.DataFrame:
+        found = (shingles(x, width) for x in values)
+        return pd.DataFrame([(len(x), sketch(x)) for x in found], columns=["n_shingles", "sketch"])
 
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("id"), count(text).alias("n_shingles")).checkpoint()
-    groups = connected_components(text_links(texts, width, alike), [], "a", "b")
+    rows = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("id"), describe(text).alias("set"))
+            .select("key", "id", "set.*").checkpoint())
+    sketches = rows.filter("n_shingles > 0").select("id", "n_shingles", "sketch").dropDuplicates(["id"])
+    groups = connected_components(text_links(texts, sketches, width, alike), [], "a", "b")
     first = rows.filter("n_shingles > 0").groupBy("id").agg(F.min("key").alias("key"))
     named = (first.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("id", "key", F.coalesce("component", "id").alias("component")))

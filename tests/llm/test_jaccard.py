@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from oddsforge.llm.jaccard import shingles, similar_texts
+from oddsforge.llm.jaccard import COUNT_BITS, meeting_points, shingles, similar_texts, sketch, sketch_distance
 
 SCHEMA = "doc_id long, text string, id string, token string, component_id string"
 
@@ -54,5 +54,20 @@ def test_shingles_are_distinct_and_lowered():
     assert len(shingles(None)) == len(shingles(" \n")) == 0
 
 
+def test_a_fifth_of_the_shingles_is_dealt_out(spark):
+    texts = [text for text in made_up_texts() if len(shingles(text))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = meeting_points(rows, np.zeros(1 << COUNT_BITS, np.uint64), 5, 80).count()
+    assert 0 < found <= sum(len(shingles(text)) // 5 + 1 for text in texts)
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    sets = [shingles(text) for text in made_up_texts()]
+    for x in sets[:140:3]:
+        for y in sets:
+            assert sketch_distance(sketch(x), sketch(y)) <= len(np.setxor1d(x, y))
+    assert sketch_distance(sketch(sets[0]), sketch(sets[1])) > 0
+
+
 def test_empty_table(spark):
     assert similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
