@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from oddsforge import schemas
 from oddsforge.functions import keys, times
 from oddsforge.plans import bronze, gold, series
-from oddsforge.plans.lines import DEDUPE_TIEBREAK
+from oddsforge.plans.lines import DEDUPE_TIEBREAK, one_per_capture, series_rows
 from oddsforge.sources.bronze import path_exists
 from oddsforge.sources.warehouse import Warehouse
 
@@ -147,21 +147,23 @@ def start_line_movement(rows: DataFrame, root: str, checkpoint: str) -> Streamin
     series hash, recomputes the movement of the series it touched from the
     store (only their buckets are read) and writes those series' rows under
     the batch id.  The table's current rows are, per series, those of the
-    latest batch that touched it.
+    latest batch that touched it.  The store keeps only what movement needs.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = _valid_lines(batch).drop("snapshot_ts").withColumn("bucket", _bucket()).persist()
+        lines = series_rows(batch).withColumn("bucket", _bucket()).persist()
         lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/lines/batch_id={batch_id}")
         touched = [r[0] for r in lines.select("bucket").distinct().collect()]
         affected = lines.select(*SERIES_COLS).distinct()
         lines.unpersist()
         if not touched:
             return
-        store = (spark.read.parquet(f"{root}/lines").filter(F.col("bucket").isin(touched))
-                 .filter(F.col("batch_id") <= batch_id))
-        mine = store.join(affected, [store[c].eqNullSafe(affected[c]) for c in SERIES_COLS], "left_semi")
-        moves = series.line_movement(mine.select(*schemas.SILVER_COLUMNS))
+        store = spark.read.parquet(f"{root}/lines")
+        # The batch's own lines all belong to series it touched; only earlier ones are looked up.
+        own = store.filter(F.col("batch_id") == batch_id)
+        earlier = store.filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+        earlier = earlier.join(affected, [earlier[c].eqNullSafe(affected[c]) for c in SERIES_COLS], "left_semi")
+        moves = series.movement(one_per_capture(own.unionByName(earlier).drop("bucket", "batch_id")))
         moves.write.mode("overwrite").parquet(f"{root}/movement/batch_id={batch_id}")
 
     return _start(rows, checkpoint, handle)
@@ -174,8 +176,14 @@ def read_line_movement(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "game_id string, bookmaker_key string, market_key string, team string, "
                                          "snapshot_ts timestamp, odds double, prev_ts timestamp, prev_odds double, "
                                          "change double")
-    w = Window.partitionBy(*SERIES_COLS)
-    return mv.withColumn("__last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("__last")).select(*cols)
+    newest = mv.agg(F.max("batch_id")).first()[0]
+    # All rows of the newest batch are current; of the others, those whose series no later batch touched.
+    current, earlier = mv.filter(F.col("batch_id") == newest), mv.filter(F.col("batch_id") < newest)
+    touched = current.select(*SERIES_COLS, "batch_id").distinct()
+    last = F.max("batch_id").over(Window.partitionBy(*SERIES_COLS))
+    kept = (earlier.unionByName(touched, allowMissingColumns=True).withColumn("__last", last)
+            .filter((F.col("batch_id") == F.col("__last")) & (F.col("batch_id") < newest)))
+    return current.select(*cols).unionByName(kept.select(*cols))
 
 
 # -- hourly line counts ------------------------------------------------------

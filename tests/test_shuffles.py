@@ -9,6 +9,7 @@ import pytest
 from oddsforge import schemas
 from oddsforge.plans import betting, gold, market, models, series
 from oddsforge.session import prepare
+from oddsforge.streaming import jobs, sources
 
 
 def lines(spark):
@@ -54,3 +55,13 @@ def test_late_lines_are_shuffled_without_keys_or_sorting(spark):
     fact = spark.createDataFrame([("k", datetime(2025, 1, 2))], "snapshot_id string, snapshot_time timestamp")
     plan = gold.late_rows_dropped(lines(spark), fact)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan and "AS snapshot_id" not in plan.split("Exchange", 1)[1]
+
+
+def test_movement_stream_keeps_only_what_movement_needs(spark, tmp_path):
+    lines(spark).write.parquet(f"{tmp_path}/in")
+    rows = sources.parquet_folder(spark, f"{tmp_path}/in")
+    jobs.start_line_movement(rows, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_path}/table/lines")
+    assert stored.count() == 5 and "home_team" not in stored.columns and stored.filter("__ties IS NOT NULL").isEmpty()
+    moves = jobs.read_line_movement(spark, f"{tmp_path}/table").filter("change IS NOT NULL")
+    assert sorted((r.team, r.change) for r in moves.collect()) == [("x", 0.5), ("y", 0.0), ("y", 0.5)]
