@@ -14,9 +14,11 @@ import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ REMEMBERED = 24_000_000
 #: Longer words and fragments aren't remembered.
 LONG = 64
 
+#: Bytes of text that are encoded at once: words, ids and tokens of a part take many times its size.
+PART = 1_000_000
+
 #: Stands for a pair without a merge; sorts behind every real one.
 NO_MERGE = (1 << 60, 0)
 
@@ -174,6 +179,13 @@ class WordEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
+def small_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in parts: less than ``PART`` bytes after the first text of each."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PART
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False))
+
+
 @lru_cache(maxsize=4)
 def encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
@@ -190,12 +202,13 @@ class Tokenizer:
         with open(path, encoding="utf-8") as file:
             spec = spark.sparkContext.broadcast(file.read())
 
-        @F.pandas_udf("token_ids binary, decoded string")
-        def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf("token_ids binary, decoded string")
+        def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = encoder(spec.value)
-            for texts in batches:
-                ids = [known.encode(x) for x in texts]
-                yield pd.DataFrame({"token_ids": ids, "decoded": [known.decode(x) for x in ids]}, dtype=object)
+            for texts in chain.from_iterable(map(small_parts, batches)):
+                ids = [known.encode(x) for x in texts.to_pylist()]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(known.decode, ids), pa.string())],
+                                                 ["token_ids", "decoded"])
 
         self._code = code
 

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from oddsforge.llm import bpe, chat, decontaminate, html, language_model, quality, sharding, simhash, substrings, urls
@@ -48,6 +49,14 @@ def test_encoding_equals_the_tokenizers_library(docs):
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_texts_are_encoded_in_small_parts():
+    texts = pa.array(["", None, *["é" * 100_000] * 12, None, "x" * 3 * bpe.PART, "y"])
+    parts = [*bpe.small_parts(texts)]
+    assert pa.concat_arrays(parts).equals(texts) and len(parts) > 3
+    assert all(sum(len((x or "").encode()) for x in part.to_pylist()[1:]) < bpe.PART for part in parts)
+    assert [x.to_pylist() for x in bpe.small_parts(texts[:0])] == [[]]
+
+
 def test_substrings_equal_brute_force(docs):
     rows = sorted({(r.doc_id, r.text or "") for r in docs.collect() if r.doc_id is not None})
     first: dict[bytes, int] = {}
