@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
+from oddsforge.functions.parts import small_parts
+
 TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 PATHS = ArrayType(StructType().add("path", StringType()).add("json_type", StringType()).add("occurrences", LongType()))
+ARROW_PATHS = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
 
 
 def paths(text: str) -> Counter:
@@ -32,9 +37,10 @@ def paths(text: str) -> Counter:
     return found
 
 
-@F.pandas_udf(PATHS)
-def json_paths(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(PATHS)
+def json_paths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """:func:`paths` of every text; NULL for NULL.  Half of a surrogate pair in a name becomes a question mark."""
-    return pd.Series([None if text is None else
-                      [{"path": path.encode("utf-8", "replace").decode(), "json_type": kind, "occurrences": n}
-                       for (path, kind), n in paths(text).items()] for text in texts], dtype=object)
+    for texts in chain.from_iterable(map(small_parts, batches)):
+        yield pa.array([None if text is None else
+                        [{"path": path.encode("utf-8", "replace").decode(), "json_type": kind, "occurrences": n}
+                         for (path, kind), n in paths(text).items()] for text in texts.to_pylist()], ARROW_PATHS)

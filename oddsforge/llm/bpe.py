@@ -18,20 +18,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsforge.functions.parts import small_parts
+
 #: Bytes of words or fragments, with their ids, that a worker remembers before it starts over.
 REMEMBERED = 24_000_000
 
 #: Longer words and fragments aren't remembered.
 LONG = 64
 
-#: Bytes of text that are encoded at once: words, ids and tokens of a part take many times its size.
-PART = 1_000_000
-
 #: Stands for a pair without a merge; sorts behind every real one.
 NO_MERGE = (1 << 60, 0)
 
@@ -179,13 +177,6 @@ class WordEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-def small_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in parts: less than ``PART`` bytes after the first text of each."""
-    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PART
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False))
-
-
 @lru_cache(maxsize=4)
 def encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from oddsforge.functions.parts import PART, small_parts
 from oddsforge.llm import bpe, chat, decontaminate, html, language_model, quality, sharding, simhash, substrings, urls
 
 SCHEMA = "doc_id long, text string, token_ids string, quality string, removed string, passages string"
@@ -50,11 +51,11 @@ def test_encoding_equals_the_tokenizers_library(docs):
 
 
 def test_texts_are_encoded_in_small_parts():
-    texts = pa.array(["", None, *["é" * 100_000] * 12, None, "x" * 3 * bpe.PART, "y"])
-    parts = [*bpe.small_parts(texts)]
+    texts = pa.array(["", None, *["é" * 100_000] * 12, None, "x" * 3 * PART, "y"])
+    parts = [*small_parts(texts)]
     assert pa.concat_arrays(parts).equals(texts) and len(parts) > 3
-    assert all(sum(len((x or "").encode()) for x in part.to_pylist()[1:]) < bpe.PART for part in parts)
-    assert [x.to_pylist() for x in bpe.small_parts(texts[:0])] == [[]]
+    assert all(sum(len((x or "").encode()) for x in part.to_pylist()[1:]) < PART for part in parts)
+    assert [x.to_pylist() for x in small_parts(texts[:0])] == [[]]
 
 
 def test_substrings_equal_brute_force(docs):

@@ -6,11 +6,13 @@ import json
 from collections import Counter, defaultdict
 from statistics import median
 
+import pyarrow as pa
 import pytest
 
 from oddsforge.functions import keys, times
-from oddsforge.functions.json_paths import paths
+from oddsforge.functions.json_paths import json_paths, paths
 from oddsforge.functions.json_text import fault
+from oddsforge.functions.parts import PART
 from oddsforge.jobs import analysis
 from oddsforge.jobs import bronze as jobs
 from oddsforge.plans import betting, bronze, gold, lines, market
@@ -213,3 +215,11 @@ def test_every_beginning_of_a_document_is_truncated():
                                   '["\\x"]', '["a\nb', "'a'", "[,", "{,", "NaN", "+1", "]", '{"a":1,}', "﻿[]", " []", '["\\u12g'])
 def test_malformed(text):
     assert fault(text) == "malformed"
+
+
+def test_json_bodies_are_read_in_small_parts():
+    bodies = ['{"a": "' + "x" * (PART // 2) + '"}', None, "[1]"] * 4
+    parts = [*json_paths.func(iter([pa.array(bodies)]))]
+    assert len(parts) == 3
+    found = [x and {(p["path"], p["json_type"]): p["occurrences"] for p in x} for x in pa.concat_arrays(parts).to_pylist()]
+    assert found == [None if body is None else dict(paths(body)) for body in bodies]
